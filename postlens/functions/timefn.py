@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 _FEED_SHAPE = r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
-_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 _MILLIS_SHAPE = r"^\d{1,18}$"
 
 
