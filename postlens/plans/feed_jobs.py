@@ -236,3 +236,24 @@ INGEST_COUNTS_SQL = _feed_sql(
     "SELECT count(*) AS n_seen, count_if(is_admitted) AS n_admitted,"
     " count_if(NOT is_object) AS n_invalid FROM flags"
 )
+
+
+def feed_to_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> DataFrame:
+    """End to end: admit feed lines, tag their text with the lexicon, rank nouns.
+
+    Tagging and the stop-token and tag filters run in-row on the admitted
+    text; only the per-task partial counts of nouns are shuffled.
+    """
+    from postlens.operators.annotate import tagged_tokens
+    from postlens.functions.text import tokens
+    from postlens.operators.params import Lexicon
+    from postlens.operators.rank import count_by, top_k
+    from postlens.operators.stored import kept_tokens
+
+    lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
+    lines = classified_feed(spark, folder).filter(F.col("is_admitted"))
+    tagged = tagged_tokens(tokens(F.col("text")), lex)
+    nouns = lines.select(F.explode(kept_tokens(tagged, "NOUN")).alias("t")).select(
+        F.lower("t.content").alias("content")
+    )
+    return top_k(count_by(nouns, ["content"]), total).select("rank", "content", "count")

@@ -537,3 +537,18 @@ FROM enriched_posts
 WHERE NOT CASE WHEN json_valid(tweet_object) THEN json_type(tweet_object) = 'OBJECT' ELSE false END
 GROUP BY 1
 """
+
+
+def approx_top_words(spark: SparkSession, folder: str, total: int = 20, counters: int = 1000) -> DataFrame:
+    """Approximate ``total`` most frequent stored words, one pass, bounded memory.
+
+    Each estimate is within ``T / (counters + 1)`` of the exact count for
+    ``T`` token rows (0.1% of T with the default 1000 counters).
+    """
+    from postlens.operators.sketches import heavy_hitters
+
+    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder)), with_topic_col=False)
+    top = heavy_hitters(toks.select(F.col("content").alias("item")), counters, total)
+    return top.select(F.col("item").alias("content"), "est_count")
+
+STREAM_TOPIC_COUNTS_SQL = _with("SELECT topic, count(*) AS n_rows FROM topicked GROUP BY topic")
