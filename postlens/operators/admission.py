@@ -24,6 +24,7 @@ from postlens.functions import jsonfn
 from postlens.functions.text import lower_all, words
 from postlens.functions.timefn import parse_event_time
 from postlens.operators.params import TrackTerms
+from postlens.operators.rows import keep
 
 # Rejection reasons, in the order the checks run.
 REASONS = ("not_object", "not_post", "no_keyword", "not_us_city")
@@ -39,9 +40,8 @@ def is_us_city(country_code: Column, place_type: Column) -> Column:
     )
 
 
-def post_columns(value: Column) -> dict[str, Column]:
-    """String fields of a JSON post held in ``value`` (NULL unless strings)."""
-    v = jsonfn.parse(value)
+def post_columns(v: Column) -> dict[str, Column]:
+    """String fields of a parsed JSON post ``v`` (NULL unless strings)."""
     return {
         "_obj": jsonfn.is_object(v),
         "id_str": jsonfn.string_at(v, "$.id_str"),
@@ -65,8 +65,9 @@ def classified(feed: DataFrame, terms: TrackTerms, value_col: str = "value") ->
     ``is_post``, ``is_matched``, ``is_admitted`` and ``reason`` (NULL when
     admitted).
     """
-    cols = post_columns(F.col(value_col))
-    df = feed.select("*", *[c.alias(n) for n, c in cols.items()])
+    parsed = feed.select("*", jsonfn.parse(F.col(value_col)).alias("_v"))
+    cols = post_columns(F.col("_v"))
+    df = parsed.select(*feed.columns, *[c.alias(n) for n, c in cols.items()])
     post = is_post(F.col("_obj"), F.col("id_str"), F.col("text"))
     matched = F.when(post, terms.matched(lower_all(words(F.col("text")))))
     df = df.withColumn("is_object", F.col("_obj")).withColumn("is_post", post).withColumn(
@@ -97,7 +98,7 @@ def classified(feed: DataFrame, terms: TrackTerms, value_col: str = "value") ->
 
 def admitted(feed: DataFrame, terms: TrackTerms) -> DataFrame:
     """Admitted lines with their parsed fields."""
-    return classified(feed, terms).filter(F.col("is_admitted"))
+    return keep(classified(feed, terms), F.col("is_admitted"))
 
 
 def as_messages(admitted_lines: DataFrame) -> DataFrame:

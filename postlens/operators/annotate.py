@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from postlens.functions import jsonfn
 from postlens.functions.text import lower_all, token_gaps, tokens, utf16_length
 from postlens.operators.params import Lexicon
+from postlens.operators.rows import keep
 
 # Largest absolute weight; magnitude is expressed in units of it.
 MAX_WEIGHT = 4
@@ -34,27 +35,57 @@ def tagged_tokens(toks: Column, lex: Lexicon) -> Column:
     )
 
 
+def _shifted(arr: Column, k: int) -> Column:
+    """``arr`` moved right by ``k`` places (NULL-padded, same length)."""
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast("string"), k)
+    return F.slice(F.concat(pad, F.slice(arr, 1, F.greatest(n - k, F.lit(0)))), 1, n)
+
+
 def token_weights(lw: Column, lex: Lexicon) -> Column:
-    """Signed weight per lower-cased token, negation applied."""
-    window = lex.negation_window
+    """Signed weight per lower-cased token, negation applied.
 
-    def weigh(x: Column, i: Column) -> Column:
-        start = F.greatest(i - F.lit(window), F.lit(0))
-        before = F.slice(lw, start + 1, i - start)
-        negated = F.exists(before, lambda y: lex.is_negator(y))
-        w = lex.weight_of(x)
+    The preceding tokens are brought next to each token by shifted copies of
+    the array, so every element is weighed in constant time.
+    """
+    window = lex.negation_window
+    if window == 0:
+        return F.transform(lw, lambda x: lex.weight_of(x))
+    before = [_shifted(lw, k).alias(f"p{k}") for k in range(1, window + 1)]
+    zipped = F.arrays_zip(lw.alias("w"), *before)
+
+    def weigh(z: Column) -> Column:
+        negated = None
+        for k in range(1, window + 1):
+            hit = F.coalesce(lex.is_negator(z[f"p{k}"]), F.lit(False))
+            negated = hit if negated is None else negated | hit
+        w = lex.weight_of(z["w"])
         return F.when(negated, -w).otherwise(w)
 
-    return F.transform(lw, weigh)
+    return F.transform(zipped, weigh)
 
 
 def sentiment(weights: Column) -> Column:
-    """``struct<polarity double, magnitude double>`` of an array of weights."""
-    total = F.aggregate(weights, F.lit(0), lambda acc, x: acc + x)
-    strength = F.aggregate(weights, F.lit(0), lambda acc, x: acc + F.abs(x))
-    polarity = F.when(strength == 0, F.lit(0.0)).otherwise(total.cast("double") / strength)
-    magnitude = strength.cast("double") / F.lit(float(MAX_WEIGHT))
-    return F.struct(polarity.alias("polarity"), magnitude.alias("magnitude"))
+    """``struct<polarity double, magnitude double>`` of an array of weights.
+
+    One pass over the weights sums them and their absolute values.
+    """
+    zero = F.struct(F.lit(0).alias("total"), F.lit(0).alias("strength"))
+
+    def step(acc: Column, w: Column) -> Column:
+        return F.struct(
+            (acc["total"] + w).alias("total"), (acc["strength"] + F.abs(w)).alias("strength")
+        )
+
+    def finish(acc: Column) -> Column:
+        strength = acc["strength"]
+        polarity = F.when(strength == 0, F.lit(0.0)).otherwise(
+            acc["total"].cast("double") / strength
+        )
+        magnitude = strength.cast("double") / F.lit(float(MAX_WEIGHT))
+        return F.struct(polarity.alias("polarity"), magnitude.alias("magnitude"))
+
+    return F.aggregate(weights, zero, step, finish)
 
 
 def annotate_text(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
@@ -75,20 +106,28 @@ def annotate_text(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFr
     )
 
 
-def token_offsets(text: Column) -> Column:
-    """Zero-based UTF-16 start offset of every token of a text.
+def token_rows_with_offsets(docs: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
+    """One row per token: ``key, position, content, begin_offset``.
 
     The text is split into (gap, token) pairs that rebuild it exactly; a
-    token starts after all earlier pairs and its own gap.
+    token's UTF-16 offset is the running width of all pairs up to it minus
+    its own width.  The running sum is a window per document: when ``docs``
+    is already hash-partitioned by ``key`` (as after de-duplication) it adds
+    only a sort within each partition, not a shuffle.
     """
-    gaps = token_gaps(text)
-    toks = tokens(text)
-    widths = F.zip_with(gaps, toks, lambda g, t: utf16_length(g) + utf16_length(t))
-    return F.transform(
-        gaps,
-        lambda g, i: F.aggregate(F.slice(widths, 1, i), F.lit(0), lambda a, w: a + w)
-        + utf16_length(g),
+    pairs = F.arrays_zip(token_gaps(F.col(text)).alias("gap"), tokens(F.col(text)).alias("tok"))
+    rows = docs.select(key, F.posexplode(pairs).alias("position", "p")).select(
+        key,
+        F.col("position").cast("int").alias("position"),
+        F.col("p.tok").alias("content"),
+        utf16_length(F.col("p.gap")).alias("_gap16"),
+        utf16_length(F.col("p.tok")).alias("_tok16"),
     )
+    from pyspark.sql import Window
+
+    upto = Window.partitionBy(key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("_gap16") + F.col("_tok16")).over(upto)
+    return rows.select(key, "position", "content", (end - F.col("_tok16")).cast("int").alias("begin_offset"))
 
 
 # ---------------------------------------------------------------- messages
@@ -96,10 +135,12 @@ def token_offsets(text: Column) -> Column:
 
 def message_post(messages: DataFrame, data_col: str = "data") -> DataFrame:
     """Add ``post_ok`` (data is a JSON object) and ``text`` (string or NULL)."""
-    v = jsonfn.parse(F.col(data_col))
-    return messages.withColumn("_v", v).withColumn("post_ok", jsonfn.is_object(F.col("_v"))).withColumn(
-        "text", jsonfn.string_at(F.col("_v"), "$.text")
-    ).drop("_v")
+    parsed = messages.select("*", jsonfn.parse(F.col(data_col)).alias("_v"))
+    return parsed.select(
+        *messages.columns,
+        jsonfn.is_object(F.col("_v")).alias("post_ok"),
+        jsonfn.string_at(F.col("_v"), "$.text").alias("text"),
+    )
 
 
 def messages_with_text(messages: DataFrame) -> DataFrame:
@@ -109,7 +150,8 @@ def messages_with_text(messages: DataFrame) -> DataFrame:
     Deduplication is an aggregate with map-side combine, and the result is
     hash-partitioned by ``message_id`` for the per-message steps after it.
     """
-    posts = message_post(messages.select("message_id", "data")).filter(
-        F.col("post_ok") & F.col("text").isNotNull()
+    posts = keep(
+        message_post(messages.select("message_id", "data")),
+        F.col("post_ok") & F.col("text").isNotNull(),
     )
     return posts.groupBy("message_id").agg(F.first("text").alias("text"))

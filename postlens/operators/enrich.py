@@ -17,6 +17,7 @@ from postlens.functions import jsonfn
 from postlens.functions.timefn import parse_event_time
 from postlens.operators.annotate import annotate_text
 from postlens.operators.params import Lexicon
+from postlens.operators.rows import keep
 
 ERROR_PARSE = "parse"
 ERROR_NO_TEXT = "no_text"
@@ -44,8 +45,7 @@ def error_kind(post_ok: Column, text: Column) -> Column:
 
 def with_post_fields(messages: DataFrame, data_col: str = "data") -> DataFrame:
     """Parse the payload once and add the post's fields and the error kind."""
-    v = jsonfn.parse(F.col(data_col))
-    df = messages.withColumn("_v", v)
+    df = messages.select("*", jsonfn.parse(F.col(data_col)).alias("_v"))
     post = F.col("_v")
     df = df.select(
         "*",
@@ -113,6 +113,6 @@ def enrich_flat(messages: DataFrame, lex: Lexicon) -> DataFrame:
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages the enrichment cannot process: ``message_id, payload, error_kind``."""
     df = with_post_fields(messages.select("message_id", "data"))
-    return df.filter(F.col("error_kind").isNotNull()).select(
+    return keep(df, F.col("error_kind").isNotNull()).select(
         "message_id", F.col("data").alias("payload"), "error_kind"
     )

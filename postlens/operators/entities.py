@@ -4,65 +4,69 @@ A mention is a run of consecutive tokens whose lower-cased contents, joined by
 single spaces, equal a gazetteer alias.  A run lying inside a longer matching
 run is discarded; every remaining run is one mention of its alias's entity.
 
-Candidate runs are built in-row for each alias length that occurs in the
-gazetteer, tested against a hash set of aliases, and pruned in-row, so finding
-mentions needs no join.  Only the matched aliases meet the gazetteer table to
-get names, types and metadata (a join of the few matches with a small table).
+Tokens become rows (document, position, word).  The runs starting at a
+position are built from the following words with ``lead`` over the document,
+tested against a hash set of aliases, and a run is kept unless an earlier or
+longer run ends at or after its end (a running maximum in the same window
+order).  Both windows partition by the document key, so on input that is
+already hash-partitioned by that key (as after de-duplication) they add only
+a sort within each partition.  Every step is linear in the number of tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import lower_all
+from postlens.functions.text import lower_all, tokens
 from postlens.operators.params import Gazetteer, in_set
 
 
-def _runs_of_length(lw: Column, n: int) -> Column:
-    size = F.size(lw)
-    starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(
-        F.array().cast("array<int>")
-    )
-    return F.transform(
-        starts,
-        lambda i: F.struct(
-            i.alias("s"),
-            F.lit(n).alias("l"),
-            F.array_join(F.slice(lw, i + 1, n), " ").alias("alias"),
-        ),
-    )
+def alias_lengths(gaz: Gazetteer) -> list[int]:
+    return sorted({len(a.split(" ")) for a in gaz.aliases})
 
 
-def mentions(toks: Column, gaz: Gazetteer) -> Column:
-    """``array<struct<s int, l int, alias string>>`` of kept mentions, in start order."""
-    lw = lower_all(toks)
-    lengths = sorted({len(a.split(" ")) for a in gaz.aliases})
+def matched_runs(docs: DataFrame, gaz: Gazetteer, key: str = "message_id", text: str = "text") -> DataFrame:
+    """Kept mention runs: ``key, s, l, alias`` (start position, length, alias)."""
+    lengths = alias_lengths(gaz)
+    words = docs.select(key, F.posexplode(lower_all(tokens(F.col(text)))).alias("s", "w"))
     if not lengths:
-        return F.array().cast("array<struct<s:int,l:int,alias:string>>")
-    runs = F.flatten(F.array(*[_runs_of_length(lw, n) for n in lengths]))
-    hits = F.filter(runs, lambda r: in_set(r["alias"], gaz.aliases))
-
-    def kept(m: Column) -> Column:
-        inside = F.exists(
-            hits,
-            lambda o: (o["l"] > m["l"])
-            & (o["s"] <= m["s"])
-            & (o["s"] + o["l"] >= m["s"] + m["l"]),
+        return words.select(key, "s", F.lit(0).alias("l"), F.col("w").alias("alias")).limit(0)
+    order = Window.partitionBy(key).orderBy("s")
+    ahead = [F.lead("w", k).over(order).alias(f"n{k}") for k in range(1, max(lengths))]
+    words = words.select(key, "s", "w", *ahead)
+    runs = []
+    for n in lengths:
+        parts = [F.col("w")] + [F.col(f"n{k}") for k in range(1, n)]
+        complete = parts[-1].isNotNull()
+        runs.append(
+            F.struct(
+                F.lit(n).alias("l"),
+                F.when(complete, F.concat_ws(" ", *parts)).alias("alias"),
+            )
         )
-        return ~inside
-
-    return F.array_sort(F.filter(hits, kept))
+    hits = words.select(
+        key, "s", F.inline(F.filter(F.array(*runs), lambda r: in_set(r["alias"], gaz.aliases)))
+    )
+    earlier = (
+        Window.partitionBy(key)
+        .orderBy(F.col("s").asc(), F.col("l").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    reach = F.max(F.col("s") + F.col("l")).over(earlier)
+    return hits.withColumn("_reach", reach).filter(
+        F.col("_reach").isNull() | (F.col("_reach") < F.col("s") + F.col("l"))
+    ).drop("_reach")
 
 
-def mention_rows(docs: DataFrame, gazetteer: DataFrame, gaz: Gazetteer, key: str = "message_id") -> DataFrame:
-    """One row per mention: ``key, alias, name, type, metadata``.
+def mention_rows(
+    docs: DataFrame, gazetteer: DataFrame, gaz: Gazetteer, key: str = "message_id", text: str = "text"
+) -> DataFrame:
+    """One row per kept mention: ``key, alias, name, type, metadata``.
 
-    ``docs`` has ``key`` and ``toks`` (token strings).  The gazetteer side is
-    the small parameter table; Spark broadcasts it when its scan is small.
+    Only the matched aliases meet the gazetteer table, a small parameter table
+    that Spark broadcasts when its scan is small.
     """
-    m = docs.select(key, F.explode(mentions(F.col("toks"), gaz)).alias("m")).select(
-        key, F.col("m.alias").alias("alias")
-    )
+    runs = matched_runs(docs, gaz, key, text).select(key, "alias")
     g = gazetteer.select("alias", "name", "type", "metadata")
-    return m.join(g, "alias", "inner")
+    return runs.join(g, "alias", "inner")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from postlens.functions import jsonfn
 from postlens.functions.text import lower_all, state_of_place
 from postlens.operators.params import TopicAliases
+from postlens.operators.rows import keep
 
 # Exception class name the annotation service wrote into failed rows.
 ERROR_MARKER = "GoogleJsonResponseException"
@@ -32,13 +33,13 @@ STOP_TOKENS = ("&amp", "#")
 _TOKEN_VARIANTS = "array<struct<partOfSpeech:variant,content:variant>>"
 
 
-def stored_tokens(syntax: Column) -> Column:
-    """Tokens of a ``syntax`` JSON text as ``array<struct<partOfSpeech, content>>``.
+def token_variants(syntax: Column) -> Column:
+    """``syntax`` parsed as an array of token objects (fields as variants), else NULL."""
+    return F.try_variant_get(jsonfn.parse(syntax), "$", _TOKEN_VARIANTS)
 
-    NULL unless the text is a JSON array whose elements are all objects with
-    a string ``content``.
-    """
-    arr = F.try_variant_get(jsonfn.parse(syntax), "$", _TOKEN_VARIANTS)
+
+def tokens_from_variants(arr: Column) -> Column:
+    """Typed tokens, NULL unless every element is an object with string content."""
     walkable = F.coalesce(
         F.forall(arr, lambda t: t.isNotNull() & jsonfn.is_string(t["content"])), F.lit(False)
     )
@@ -52,6 +53,15 @@ def stored_tokens(syntax: Column) -> Column:
     return F.when(walkable, typed)
 
 
+def stored_tokens(syntax: Column) -> Column:
+    """Tokens of a ``syntax`` JSON text as ``array<struct<partOfSpeech, content>>``.
+
+    NULL unless the text is a JSON array whose elements are all objects with
+    a string ``content``.
+    """
+    return tokens_from_variants(token_variants(syntax))
+
+
 def not_service_error(tweet_object: Column) -> Column:
     """True unless the stored object carries the service exception marker."""
     return ~tweet_object.contains(ERROR_MARKER)
@@ -63,26 +73,32 @@ def without_service_errors(df: DataFrame) -> DataFrame:
 
 
 def with_readable(df: DataFrame) -> DataFrame:
-    """Add ``post`` (parsed tweet_object), ``tokens`` and ``usable`` columns."""
-    return (
-        df.withColumn("post", jsonfn.parse(F.col("tweet_object")))
-        .withColumn("tokens", stored_tokens(F.col("syntax")))
-        .withColumn(
-            "usable",
-            F.coalesce(not_service_error(F.col("tweet_object")), F.lit(False))
-            & F.col("post").isNotNull()
-            & F.col("tokens").isNotNull(),
-        )
+    """Add ``post`` (parsed tweet_object), ``tokens`` and ``usable`` columns.
+
+    Each JSON text is parsed once: the parsed values are columns of one
+    projection that the next projection reads.
+    """
+    parsed = df.select(
+        "*",
+        jsonfn.parse(F.col("tweet_object")).alias("post"),
+        token_variants(F.col("syntax")).alias("_arr"),
+    )
+    typed = parsed.select(
+        *[c for c in df.columns], "post", tokens_from_variants(F.col("_arr")).alias("tokens")
+    )
+    return typed.withColumn(
+        "usable", F.col("post").isNotNull() & F.col("tokens").isNotNull()
     )
 
 
 def usable_rows(df: DataFrame) -> DataFrame:
     """Usable enriched rows with ``post`` and ``tokens`` parsed alongside.
 
-    The marker test comes first so the Parquet scan can skip service errors
-    before any JSON is parsed.
+    The marker test is an ordinary filter, so the Parquet scan skips service
+    errors before any JSON is parsed; the parse-based tests run in place.
     """
-    return with_readable(without_service_errors(df)).filter(F.col("usable")).drop("usable")
+    readable = with_readable(without_service_errors(df))
+    return keep(readable, F.col("usable")).drop("usable")
 
 
 def token_contents(tokens: Column) -> Column:
@@ -102,13 +118,13 @@ def kept_tokens(tokens: Column, pos: str | None = None) -> Column:
     ones a query needs.
     """
 
-    def keep(t: Column) -> Column:
+    def wanted(t: Column) -> Column:
         ok = ~t["content"].isin(list(STOP_TOKENS))
         if pos is not None:
             ok = ok & (t["partOfSpeech"] == F.lit(pos))
         return ok
 
-    return F.filter(tokens, keep)
+    return F.filter(tokens, wanted)
 
 
 def token_rows(df: DataFrame, pos: str | None = None, with_topic_col: bool = True) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import state_of_place
 from postlens.operators import admission
 from postlens.operators.params import TrackTerms
+from postlens.operators.rows import keep
 from postlens.sources.tables import read_table
 
 
@@ -51,31 +52,31 @@ def parse_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 def well_formed_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines that are posts: the line, ``id_str`` and ``text``."""
     df = admission.classified(_feed(spark, folder), TrackTerms(()))
-    return df.filter(F.col("is_post")).select("value", "id_str", "text")
+    return keep(df, F.col("is_post")).select("value", "id_str", "text")
 
 
 def keyword_matched_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose text has a tracked term as a whole word, with the terms."""
     df = classified_feed(spark, folder)
-    return df.filter(F.col("is_matched")).select("value", "id_str", "matched_terms")
+    return keep(df, F.col("is_matched")).select("value", "id_str", "matched_terms")
 
 
 def geo_admitted_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts tagged with a US city (keywords not checked)."""
     df = admission.classified(_feed(spark, folder), TrackTerms(()))
     us_city = admission.is_us_city(F.col("country_code"), F.col("place_type"))
-    return df.filter(F.col("is_post") & us_city).select("value", "id_str", "full_name")
+    return keep(df, F.col("is_post") & us_city).select("value", "id_str", "full_name")
 
 
 def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the collector does not admit, with the first failing check."""
     df = classified_feed(spark, folder)
-    return df.filter(~F.col("is_admitted")).select("value", "received_at", "reason")
+    return keep(df, ~F.col("is_admitted")).select("value", "received_at", "reason")
 
 
 def admitted_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the collector admits, as messages to publish."""
-    return admission.as_messages(classified_feed(spark, folder).filter(F.col("is_admitted")))
+    return admission.as_messages(keep(classified_feed(spark, folder), F.col("is_admitted")))
 
 
 def feed_admission_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,7 @@ def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     Matches are counted per lower-cased term first; the small term table is
     then joined to the counts so terms without a match show 0.
     """
-    df = classified_feed(spark, folder).filter(F.col("is_post"))
+    df = keep(classified_feed(spark, folder), F.col("is_post"))
     hits = (
         df.select(F.explode("matched_terms").alias("lterm"))
         .groupBy("lterm")
@@ -109,9 +110,7 @@ def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_posts_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Admitted lines per state from the place name."""
-    df = classified_feed(spark, folder).filter(
-        F.col("is_admitted") & F.col("full_name").isNotNull()
-    )
+    df = keep(classified_feed(spark, folder), F.col("is_admitted") & F.col("full_name").isNotNull())
     return df.groupBy(state_of_place(F.col("full_name")).alias("state")).agg(
         F.count(F.lit(1)).alias("n_posts")
     )
@@ -251,7 +250,7 @@ def feed_to_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> Data
     from postlens.operators.stored import kept_tokens
 
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
-    lines = classified_feed(spark, folder).filter(F.col("is_admitted"))
+    lines = keep(classified_feed(spark, folder), F.col("is_admitted"))
     tagged = tagged_tokens(tokens(F.col("text")), lex)
     nouns = lines.select(F.explode(kept_tokens(tagged, "NOUN")).alias("t")).select(
         F.lower("t.content").alias("content")

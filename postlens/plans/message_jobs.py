@@ -15,6 +15,7 @@ from postlens.functions.text import lower_all, tokens
 from postlens.functions.timefn import parse_event_time
 from postlens.operators import annotate, enrich, entities
 from postlens.operators.params import Gazetteer, Lexicon, TopicAliases
+from postlens.operators.rows import keep
 from postlens.sources.tables import read_table
 
 
@@ -97,30 +98,17 @@ def compact_syntax_json(spark: SparkSession, folder: str) -> DataFrame:
 def token_details(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token: position, UTF-16 offset, lemma and tag.
 
-    The lemma comes from a join of the exploded tokens with the lexicon on the
+    The lemma comes from a join of the token rows with the lexicon on the
     lower-cased token; the lexicon is a small table that Spark broadcasts.
     Dependency columns stay NULL: the lexicon annotator does not parse.
     """
     lex = _lexicon(spark, folder)
     docs = annotate.messages_with_text(_messages(spark, folder))
-    exploded = docs.select(
-        "message_id",
-        F.posexplode(
-            F.arrays_zip(
-                tokens(F.col("text")).alias("content"),
-                annotate.token_offsets(F.col("text")).alias("begin_offset"),
-            )
-        ).alias("position", "t"),
-    ).select(
-        "message_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("t.content").alias("content"),
-        F.col("t.begin_offset").cast("int").alias("begin_offset"),
-    )
+    rows = annotate.token_rows_with_offsets(docs)
     lemmas = read_table(spark, folder, "lexicon").select(
         F.lower("word").alias("_word"), F.col("lemma").alias("_lemma")
     )
-    joined = exploded.join(lemmas, F.lower(exploded["content"]) == lemmas["_word"], "left")
+    joined = rows.join(lemmas, F.lower(rows["content"]) == lemmas["_word"], "left")
     return joined.select(
         "message_id",
         "position",
@@ -139,15 +127,15 @@ def token_details(spark: SparkSession, folder: str) -> DataFrame:
 def _mention_rows(spark: SparkSession, folder: str, with_topic: bool = False) -> DataFrame:
     gaz_df = read_table(spark, folder, "gazetteer")
     gaz = Gazetteer.from_table(gaz_df)
-    docs = annotate.messages_with_text(_messages(spark, folder)).withColumn(
-        "toks", tokens(F.col("text"))
-    )
+    docs = annotate.messages_with_text(_messages(spark, folder))
+    m = entities.mention_rows(docs, gaz_df, gaz)
     if with_topic:
         aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
-        docs = docs.withColumn("topic", aliases.topic_of(lower_all(F.col("toks"))))
-        m = entities.mention_rows(docs.select("message_id", "toks"), gaz_df, gaz)
-        return m.join(docs.select("message_id", "topic"), "message_id")
-    return entities.mention_rows(docs.select("message_id", "toks"), gaz_df, gaz)
+        topics = docs.select(
+            "message_id", aliases.topic_of(lower_all(tokens(F.col("text")))).alias("topic")
+        )
+        return m.join(topics, "message_id")
+    return m
 
 
 def entity_salience(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,26 +169,22 @@ def entity_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def annotation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per distinct message: token count, distinct entities, sentiment present."""
+    """Per distinct message: token count, distinct entities, sentiment present.
+
+    Every step is keyed by ``message_id``, so the joins line up with the
+    partitioning of the de-duplicated messages.
+    """
     msgs = _messages(spark, folder)
     ids = msgs.select("message_id").distinct()
-    docs = annotate.messages_with_text(msgs).select(
-        "message_id", F.size(tokens(F.col("text"))).alias("n_tokens")
-    )
+    docs = annotate.messages_with_text(msgs)
+    sizes = docs.select("message_id", F.size(tokens(F.col("text"))).alias("n_tokens"))
     gaz_df = read_table(spark, folder, "gazetteer")
-    gaz = Gazetteer.from_table(gaz_df)
     ents = (
-        entities.mention_rows(
-            annotate.messages_with_text(msgs).select(
-                "message_id", tokens(F.col("text")).alias("toks")
-            ),
-            gaz_df,
-            gaz,
-        )
+        entities.mention_rows(docs, gaz_df, Gazetteer.from_table(gaz_df))
         .groupBy("message_id")
         .agg(F.count_distinct("name").alias("n_entities"))
     )
-    out = ids.join(docs, "message_id", "left").join(ents, "message_id", "left")
+    out = ids.join(sizes, "message_id", "left").join(ents, "message_id", "left")
     has_text = F.col("n_tokens").isNotNull()
     return out.select(
         "message_id",
@@ -249,10 +233,11 @@ def messages_to_state_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     lex = _lexicon(spark, folder)
     aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
     df = enrich.with_post_fields(_messages(spark, folder).select("message_id", "data"))
-    df = df.filter(
+    df = keep(
+        df,
         F.col("error_kind").isNull()
         & (F.col("place.place_type") == F.lit("city"))
-        & F.col("place.full_name").isNotNull()
+        & F.col("place.full_name").isNotNull(),
     )
     df = annotate.annotate_text(df, lex, "text").withColumn(
         "topic", aliases.topic_of(lower_all(F.transform("tokens", lambda t: t["content"])))

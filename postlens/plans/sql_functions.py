@@ -1,18 +1,26 @@
-"""SQL entry points: row-expanding table functions and parameterised queries.
+"""SQL entry points: row functions and parameterised queries.
 
-``register_functions`` defines two SQL table functions over rows of the flat
-enriched table:
+``register_functions`` defines two SQL functions over rows of the flat
+enriched table, each returning the rows it expands to as an array:
 
-* ``extract_tokens(tweet_object, syntax)`` - one row ``(topic, type,
-  content)`` per kept token of a usable row;
+* ``extract_tokens(tweet_object, syntax)`` - ``(topic, type, content)`` per
+  kept token of a usable row (empty for an unusable row);
 * ``extract_sentiment(tweet_object, polarity, magnitude, syntax)`` - at most
-  one row ``(place, topic, polarity, magnitude)`` for a city-tagged usable
-  post.
+  one ``(place, topic, polarity, magnitude)`` for a city-tagged usable post.
 
-They are SQL-bodied, so Spark inlines them into the calling query (a
-``LATERAL`` join becomes a Generate over the scan) and optimises the whole
-statement as one plan.  ``TOP_WORDS_STATEMENT`` binds its tag, topic and
-limit as named parameters at call time.
+A query expands them with the generator ``inline_outer`` and drops the empty
+row an unusable input yields::
+
+    SELECT t.* FROM (SELECT extract_tokens(tweet_object, syntax) AS r FROM enriched_posts)
+    LATERAL VIEW inline_outer(r) t WHERE t.content IS NOT NULL
+
+The functions are SQL-bodied, so Spark inlines them into the calling query:
+the plan is a projection and a Generate over the scan, with no join.  (A
+``RETURNS TABLE`` function called through ``LATERAL`` is decorrelated into an
+aggregate and a join of the table with itself, and ``inline`` without
+``_outer`` makes Spark push an inferred size test below the projection, which
+evaluates the function twice.)  ``TOP_WORDS_STATEMENT`` binds its tag, topic
+and limit as named parameters at call time.
 """
 
 from __future__ import annotations
@@ -34,9 +42,8 @@ def _in_list(values) -> str:
     return ", ".join(_quote(v) for v in sorted(values))
 
 
-def tokens_sql(syntax: str) -> str:
-    """SQL for the walkable token array of a ``syntax`` JSON text, else NULL."""
-    arr = f"try_variant_get(try_parse_json({syntax}), '$', '{_TOKEN_VARIANTS}')"
+def tokens_from_variants_sql(arr: str) -> str:
+    """SQL for typed tokens of a parsed token array, NULL unless all are walkable."""
     ok = (
         f"coalesce(forall({arr}, t -> t IS NOT NULL AND"
         f" coalesce(schema_of_variant(t.content) = 'STRING', false)), false)"
@@ -50,13 +57,6 @@ def tokens_sql(syntax: str) -> str:
     return f"CASE WHEN {ok} THEN {typed} END"
 
 
-def usable_sql(tweet_object: str, tokens: str) -> str:
-    return (
-        f"(NOT contains({tweet_object}, {_quote(ERROR_MARKER)})"
-        f" AND try_parse_json({tweet_object}) IS NOT NULL AND {tokens} IS NOT NULL)"
-    )
-
-
 def topic_sql(aliases: TopicAliases, tokens: str) -> str:
     """SQL for the topic of a token array (exactly one topic hit, else fallback)."""
     lowered = f"transform({tokens}, t -> lower(t.content))"
@@ -81,35 +81,56 @@ STATE_SQL = (
 )
 
 
+_TOKENS_TYPE = "ARRAY<STRUCT<partOfSpeech: STRING, content: STRING>>"
+
+
 def register_functions(spark: SparkSession, aliases: TopicAliases) -> None:
-    """Define ``extract_tokens`` and ``extract_sentiment`` for this session."""
-    toks = tokens_sql("syntax")
+    """Define ``extract_tokens`` and ``extract_sentiment`` for this session.
+
+    They are layered: a SQL function binds each argument once, so the JSON
+    texts are parsed once per row and the topic is computed once per row,
+    whatever the number of tokens.
+    """
     stop = _in_list(STOP_TOKENS)
+    marker = _quote(ERROR_MARKER)
+    defs = [
+        f"""walkable_tokens(syntax STRING) RETURNS {_TOKENS_TYPE}
+RETURN walkable_token_variants(try_variant_get(try_parse_json(syntax), '$', '{_TOKEN_VARIANTS}'))""",
+        f"""token_topic(toks {_TOKENS_TYPE}) RETURNS STRING
+RETURN {topic_sql(aliases, 'toks')}""",
+        f"""token_rows_of(toks {_TOKENS_TYPE}, topic STRING)
+RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
+RETURN transform(filter(toks, x -> NOT x.content IN ({stop})),
+                 x -> named_struct('topic', topic, 'type', x.partOfSpeech, 'content', lower(x.content)))""",
+        f"""usable_tokens(tweet_object STRING, toks {_TOKENS_TYPE}) RETURNS {_TOKENS_TYPE}
+RETURN CASE WHEN NOT contains(tweet_object, {marker}) AND try_parse_json(tweet_object) IS NOT NULL
+            THEN toks END""",
+        f"""token_rows_with_topic(toks {_TOKENS_TYPE})
+RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
+RETURN token_rows_of(toks, token_topic(toks))""",
+        """extract_tokens(tweet_object STRING, syntax STRING)
+RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
+RETURN token_rows_with_topic(usable_tokens(tweet_object, walkable_tokens(syntax)))""",
+        f"""sentiment_row_of(post VARIANT, toks {_TOKENS_TYPE}, polarity DOUBLE, magnitude DOUBLE)
+RETURNS ARRAY<STRUCT<place: STRING, topic: STRING, polarity: DOUBLE, magnitude: DOUBLE>>
+RETURN CASE WHEN toks IS NOT NULL AND {string_at_sql('post', '$.place.place_type')} = 'city'
+                 AND {string_at_sql('post', '$.place.full_name')} IS NOT NULL
+            THEN array(named_struct(
+              'place', {STATE_SQL.format(name=string_at_sql('post', '$.place.full_name'))},
+              'topic', token_topic(toks), 'polarity', polarity, 'magnitude', magnitude)) END""",
+        """extract_sentiment(tweet_object STRING, polarity DOUBLE, magnitude DOUBLE, syntax STRING)
+RETURNS ARRAY<STRUCT<place: STRING, topic: STRING, polarity: DOUBLE, magnitude: DOUBLE>>
+RETURN sentiment_row_of(try_parse_json(tweet_object),
+                        usable_tokens(tweet_object, walkable_tokens(syntax)), polarity, magnitude)""",
+    ]
+    arr_type = f"ARRAY<STRUCT<partOfSpeech: VARIANT, content: VARIANT>>"
     spark.sql(
-        f"""
-CREATE OR REPLACE TEMPORARY FUNCTION extract_tokens(tweet_object STRING, syntax STRING)
-RETURNS TABLE (topic STRING, type STRING, content STRING)
-RETURN SELECT topic, t.partOfSpeech AS type, lower(t.content) AS content
-FROM (SELECT {topic_sql(aliases, 'tokens')} AS topic, tokens
-      FROM (SELECT CASE WHEN {usable_sql('tweet_object', 'toks')} THEN toks END AS tokens
-            FROM (SELECT {toks} AS toks)))
-LATERAL VIEW explode(filter(tokens, x -> NOT x.content IN ({stop}))) AS t
-"""
-    )
-    post = "try_parse_json(tweet_object)"
-    full_name = string_at_sql(post, "$.place.full_name")
-    spark.sql(
-        f"""
-CREATE OR REPLACE TEMPORARY FUNCTION extract_sentiment(
-  tweet_object STRING, polarity DOUBLE, magnitude DOUBLE, syntax STRING)
-RETURNS TABLE (place STRING, topic STRING, polarity DOUBLE, magnitude DOUBLE)
-RETURN SELECT {STATE_SQL.format(name='full_name')} AS place,
-              {topic_sql(aliases, 'toks')} AS topic, polarity, magnitude
-FROM (SELECT {toks} AS toks, {full_name} AS full_name,
-             {string_at_sql(post, '$.place.place_type')} AS place_type)
-WHERE {usable_sql('tweet_object', 'toks')} AND place_type = 'city' AND full_name IS NOT NULL
-"""
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION walkable_token_variants(arr {arr_type})
+RETURNS {_TOKENS_TYPE}
+RETURN {tokens_from_variants_sql('arr')}"""
     )
+    for d in defs:
+        spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION " + d)
 
 
 # Top words for one tag and topic; the limit is a bound parameter too.
@@ -117,9 +138,10 @@ TOP_WORDS_STATEMENT = """
 SELECT CAST(row_number() OVER (ORDER BY count DESC, content) AS INT) AS rank, content, count
 FROM (
   SELECT t.content, count(*) AS count
-  FROM (SELECT * FROM {table} WHERE NOT contains(tweet_object, 'GoogleJsonResponseException')) e,
-       LATERAL extract_tokens(e.tweet_object, e.syntax) t
-  WHERE t.type = :part_of_speech AND t.topic = :topic
+  FROM (SELECT extract_tokens(tweet_object, syntax) AS r
+        FROM {table} WHERE NOT contains(tweet_object, 'GoogleJsonResponseException')) e
+  LATERAL VIEW inline_outer(e.r) t
+  WHERE t.content IS NOT NULL AND t.type = :part_of_speech AND t.topic = :topic
   GROUP BY t.content
   ORDER BY count DESC, t.content
   LIMIT :total
@@ -129,9 +151,10 @@ FROM (
 # Raw sentiment points for one topic.
 SENTIMENT_STATEMENT = """
 SELECT s.polarity, s.magnitude
-FROM (SELECT * FROM {table} WHERE NOT contains(tweet_object, 'GoogleJsonResponseException')) e,
-     LATERAL extract_sentiment(e.tweet_object, e.polarity, e.magnitude, e.syntax) s
-WHERE s.topic = :topic
+FROM (SELECT extract_sentiment(tweet_object, polarity, magnitude, syntax) AS r
+      FROM {table} WHERE NOT contains(tweet_object, 'GoogleJsonResponseException')) e
+LATERAL VIEW inline_outer(e.r) s
+WHERE s.place IS NOT NULL AND s.topic = :topic
 """
 
 TOP_WORDS_DEFAULTS = {"part_of_speech": "NOUN", "topic": "common", "total": 10}

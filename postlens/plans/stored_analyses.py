@@ -22,6 +22,7 @@ from postlens.functions.timefn import parse_feed_time
 from postlens.operators import stored
 from postlens.operators.params import TopicAliases
 from postlens.operators.rank import count_by, top_k
+from postlens.operators.rows import keep
 from postlens.sources.tables import read_table
 
 
@@ -314,7 +315,8 @@ def duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
 def error_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Failed stored rows (not a JSON object) per exception kind."""
     df = _enriched(spark, folder)
-    failed = df.filter(~jsonfn.is_object(jsonfn.parse(F.col("tweet_object"))))
+    parsed = df.select("*", jsonfn.parse(F.col("tweet_object")).alias("_v"))
+    failed = keep(parsed, ~jsonfn.is_object(F.col("_v")))
     kind = F.regexp_extract(F.col("tweet_object"), r"^([^:\r\n]*)", 1)
     return failed.groupBy(kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("n"), F.count("polarity").alias("with_scores")

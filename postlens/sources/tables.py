@@ -76,6 +76,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text to parse and annotate.
+TEXT_TABLES = frozenset({"feed_records", "post_messages", "enriched_posts"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before heavy per-row work.
+
+    A Parquet file written as one row group scans as one partition, which
+    would leave every core but one idle while JSON is parsed and text is
+    tokenised.  Scans that already have enough splits - the normal case for
+    large tables - are returned unchanged, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table from ``folder`` with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one named table from ``folder`` with its fixed schema.
+
+    Text tables are spread over the cores (see ``spread``); parameter tables
+    are read as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
