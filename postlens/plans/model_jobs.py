@@ -3,31 +3,41 @@
 ``custom_annotator`` runs a Python model over every delivered message through
 the per-task hook, capturing failures as error rows.
 
-``model_sentiment`` replaces the hand-written lexicon with models learned from
-the hosted service's own past output stored in the enriched table:
-
-* two linear regressions (Spark ML, L-BFGS, distributed) predict polarity and
-  magnitude from hashed lower-cased token counts;
-* a unigram tagger assigns each word the tag the service gave it most often,
-  with the rule-based fallback for unseen words.
-
-Training reads only usable stored rows; scoring tokenises each distinct
-message's text with the same tokenizer and applies both models.
+``model_sentiment`` learns the hosted service's scores from its own past
+output stored in the enriched table, and re-scores messages with what it
+learned:
+
+* polarity - a linear regression (Spark ML, L-BFGS, distributed) on hashed
+  lower-cased words, with words inside a negator's reach marked ``NOT_``
+  (negation tagging), plus the lexicon's polarity and magnitude;
+* magnitude - a linear regression on the lexicon's scores, the token count
+  and the count of weighted tokens;
+* tags - a unigram tagger: each word gets the tag the service gave it most
+  often, with the rule-based fallback for unseen words.
+
+Training reads usable stored rows whose post has a text; scoring computes the
+same features from each distinct message's text.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions import jsonfn
 from postlens.functions.text import lower_all, tokens
 from postlens.operators import annotate, custom, enrich, stored
+from postlens.operators.annotate import _shifted
 from postlens.operators.params import Lexicon
 from postlens.sources.tables import read_table
 
-NUM_FEATURES = 1 << 18
+# Hashed vocabulary size; small enough that the model and its gradients stay
+# a few hundred kilobytes whatever the data volume.
+NUM_FEATURES = 1 << 12
+POLARITY_REG = 0.1
+MAGNITUDE_REG = 0.01
 
 
 def custom_annotator(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,20 +47,62 @@ def custom_annotator(spark: SparkSession, folder: str) -> DataFrame:
     return custom.annotate_partitions(msgs, lambda: custom.LexiconAnnotator(lex))
 
 
-def _features(words_col: str) -> HashingTF:
-    return HashingTF(inputCol=words_col, outputCol="features", numFeatures=NUM_FEATURES)
+def negation_tagged(lw: Column, lex: Lexicon) -> Column:
+    """Lower-cased words, prefixed ``NOT_`` within reach of a preceding negator."""
+    window = max(lex.negation_window, 1)
+    zipped = F.arrays_zip(lw.alias("w"), *[_shifted(lw, k).alias(f"p{k}") for k in range(1, window + 1)])
+
+    def tag(z: Column) -> Column:
+        hit = None
+        for k in range(1, window + 1):
+            h = F.coalesce(lex.is_negator(z[f"p{k}"]), F.lit(False))
+            hit = h if hit is None else hit | h
+        return F.when(hit, F.concat(F.lit("NOT_"), z["w"])).otherwise(z["w"])
+
+    return F.transform(zipped, tag)
+
+
+def with_features(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
+    """Add ``pol_features`` and ``mag_features`` vectors computed from a text."""
+    scored = annotate.annotate_text(df, lex, text_col).withColumnRenamed("polarity", "lex_polarity")
+    scored = scored.withColumnRenamed("magnitude", "lex_magnitude")
+    lw = lower_all(tokens(F.col(text_col)))
+    scored = scored.select(
+        "*",
+        negation_tagged(lw, lex).alias("_words"),
+        F.size(lw).cast("double").alias("_n"),
+        F.size(F.filter(lw, lambda w: lex.weight_of(w) != 0)).cast("double").alias("_nw"),
+    )
+    bow = HashingTF(inputCol="_words", outputCol="_bow", numFeatures=NUM_FEATURES).transform(scored)
+    pol = VectorAssembler(inputCols=["_bow", "lex_polarity", "lex_magnitude"], outputCol="pol_features")
+    mag = VectorAssembler(inputCols=["lex_polarity", "lex_magnitude", "_n", "_nw"], outputCol="mag_features")
+    return mag.transform(pol.transform(bow)).drop("_words", "_bow", "_n", "_nw")
 
 
-def train_sentiment(enriched: DataFrame, reg: float = 0.01, iters: int = 50):
-    """Fit polarity and magnitude regressions on usable stored rows."""
-    rows = stored.usable_rows(enriched).filter(
-        F.col("polarity").isNotNull() & F.col("magnitude").isNotNull()
+def training_rows(enriched: DataFrame) -> DataFrame:
+    """Usable stored rows with a post text and both scores: ``text, polarity, magnitude``."""
+    rows = stored.usable_rows(enriched).select(
+        jsonfn.string_at(F.col("post"), "$.text").alias("text"), "polarity", "magnitude"
+    )
+    return rows.filter(
+        F.col("text").isNotNull() & F.col("polarity").isNotNull() & F.col("magnitude").isNotNull()
     )
-    data = _features("words").transform(
-        rows.select(stored.token_contents(F.col("tokens")).alias("words"), "polarity", "magnitude")
+
+
+def train_sentiment(enriched: DataFrame, lex: Lexicon, iters: int = 100):
+    """Fit the polarity and magnitude regressions on usable stored rows."""
+    data = with_features(
+        training_rows(enriched).withColumnRenamed("polarity", "y_pol").withColumnRenamed("magnitude", "y_mag"),
+        lex,
     )
-    pol = LinearRegression(labelCol="polarity", regParam=reg, maxIter=iters).fit(data)
-    mag = LinearRegression(labelCol="magnitude", regParam=reg, maxIter=iters).fit(data)
+    pol = LinearRegression(
+        featuresCol="pol_features", labelCol="y_pol", predictionCol="polarity",
+        regParam=POLARITY_REG, maxIter=iters, standardization=False,
+    ).fit(data)
+    mag = LinearRegression(
+        featuresCol="mag_features", labelCol="y_mag", predictionCol="magnitude",
+        regParam=MAGNITUDE_REG, maxIter=iters, standardization=False,
+    ).fit(data)
     return pol, mag
 
 
@@ -65,20 +117,18 @@ def train_tagger(enriched: DataFrame) -> DataFrame:
     )
 
 
-def score(messages: DataFrame, pol, mag, tagger: DataFrame) -> DataFrame:
+def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame) -> DataFrame:
     """Model polarity, magnitude and tokens per distinct message with text."""
-    docs = annotate.messages_with_text(messages).withColumn("toks", tokens(F.col("text")))
-    feats = _features("words").transform(docs.withColumn("words", lower_all(F.col("toks"))))
-    scored = mag.setPredictionCol("magnitude").transform(
-        pol.setPredictionCol("polarity").transform(feats)
-    )
+    docs = annotate.messages_with_text(messages)
+    feats = with_features(docs, lex)
+    scored = mag.transform(pol.transform(feats))
     sentiment = scored.select(
         "message_id",
         F.least(F.greatest(F.col("polarity"), F.lit(-1.0)), F.lit(1.0)).alias("polarity"),
         F.greatest(F.col("magnitude"), F.lit(0.0)).alias("magnitude"),
     )
     fallback = Lexicon({}, {})
-    exploded = docs.select("message_id", F.posexplode("toks").alias("pos", "content"))
+    exploded = docs.select("message_id", F.posexplode(tokens(F.col("text"))).alias("pos", "content"))
     tagged = exploded.join(tagger, F.lower(exploded["content"]) == tagger["word"], "left").select(
         "message_id",
         "pos",
@@ -105,6 +155,7 @@ def score(messages: DataFrame, pol, mag, tagger: DataFrame) -> DataFrame:
 def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct message with models trained on the stored table."""
     enriched = read_table(spark, folder, "enriched_posts")
-    pol, mag = train_sentiment(enriched)
+    lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
+    pol, mag = train_sentiment(enriched, lex)
     tagger = train_tagger(enriched)
-    return score(read_table(spark, folder, "post_messages"), pol, mag, tagger)
+    return score(read_table(spark, folder, "post_messages"), lex, pol, mag, tagger)
