@@ -7,6 +7,10 @@ the parse in a single task and again after the shuffle.  ``keep`` expresses
 the selection as a generator (each row yields itself or nothing); a generator
 is not moved, so the test runs once, after the spread, on columns already
 computed.
+
+The generated rows carry new column identities, so Spark no longer knows
+how they are partitioned: use ``keep`` before a shuffle, and a plain filter
+on columns that an aggregate has already materialised.
 """
 
 from __future__ import annotations

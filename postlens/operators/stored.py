@@ -91,13 +91,17 @@ def with_readable(df: DataFrame) -> DataFrame:
     )
 
 
-def usable_rows(df: DataFrame) -> DataFrame:
+def usable_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Usable enriched rows with ``post`` and ``tokens`` parsed alongside.
 
     The marker test is an ordinary filter, so the Parquet scan skips service
     errors before any JSON is parsed; the parse-based tests run in place.
+    ``columns`` limits the output (for example to ``["tokens"]``) so that
+    the raw texts are not carried past the test.
     """
     readable = with_readable(without_service_errors(df))
+    if columns is not None:
+        readable = readable.select(*columns, "usable")
     return keep(readable, F.col("usable")).drop("usable")
 
 

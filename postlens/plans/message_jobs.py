@@ -171,24 +171,25 @@ def entity_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def annotation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct message: token count, distinct entities, sentiment present.
 
-    Every step is keyed by ``message_id``, so the joins line up with the
-    partitioning of the de-duplicated messages.
+    One aggregate de-duplicates the messages and keeps each one's text (NULL
+    when it has none); the entity counts are keyed by ``message_id`` too, so
+    the final join lines up with that partitioning.
     """
-    msgs = _messages(spark, folder)
-    ids = msgs.select("message_id").distinct()
-    docs = annotate.messages_with_text(msgs)
-    sizes = docs.select("message_id", F.size(tokens(F.col("text"))).alias("n_tokens"))
+    posts = annotate.message_post(_messages(spark, folder).select("message_id", "data"))
+    text = F.when(F.col("post_ok"), F.col("text"))
+    all_docs = posts.groupBy("message_id").agg(F.first(text, ignorenulls=True).alias("text"))
+    docs = all_docs.filter(F.col("text").isNotNull())
     gaz_df = read_table(spark, folder, "gazetteer")
     ents = (
         entities.mention_rows(docs, gaz_df, Gazetteer.from_table(gaz_df))
         .groupBy("message_id")
         .agg(F.count_distinct("name").alias("n_entities"))
     )
-    out = ids.join(sizes, "message_id", "left").join(ents, "message_id", "left")
-    has_text = F.col("n_tokens").isNotNull()
+    out = all_docs.join(ents, "message_id", "left")
+    has_text = F.col("text").isNotNull()
     return out.select(
         "message_id",
-        F.coalesce("n_tokens", F.lit(0)).cast("int").alias("n_tokens"),
+        F.when(has_text, F.size(tokens(F.col("text")))).otherwise(F.lit(0)).cast("int").alias("n_tokens"),
         F.coalesce("n_entities", F.lit(0)).cast("int").alias("n_entities"),
         has_text.alias("has_sentiment"),
     )

@@ -97,7 +97,7 @@ def token_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_df(enriched: DataFrame, pos: str, total: int) -> DataFrame:
     """Top ``total`` lower-cased contents tagged ``pos`` over usable rows."""
-    toks = stored.token_rows(stored.usable_rows(enriched), pos, with_topic_col=False)
+    toks = stored.token_rows(stored.usable_rows(enriched, ["tokens"]), pos, with_topic_col=False)
     return top_k(count_by(toks, ["content"]), total).select("rank", "content", "count")
 
 
@@ -133,13 +133,13 @@ def top_adjectives_by_topic(spark: SparkSession, folder: str, total: int = 10) -
 
 def word_counts_by_pos(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-cased token per tag (NULL tag is a group)."""
-    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder)), with_topic_col=False)
+    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
     return count_by(toks, ["type", "content"], "n")
 
 
 def top_words_per_pos(spark: SparkSession, folder: str, total: int = 10) -> DataFrame:
     """The ``total`` most frequent words for every tag."""
-    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder)), with_topic_col=False)
+    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
     counts = count_by(toks.filter(F.col("type").isNotNull()), ["type", "content"])
     return top_k(counts, total, groups=["type"]).select("type", "rank", "content", "count")
 
@@ -160,7 +160,7 @@ def lemma_counts(spark: SparkSession, folder: str) -> DataFrame:
     them to the vocabulary; only that vocabulary meets the lexicon, then the
     counts are summed per lemma.
     """
-    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder)), with_topic_col=False)
+    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
     words = count_by(toks, ["type", "content"], "n")
     lex = read_table(spark, folder, "lexicon").select(
         F.lower("word").alias("word"), F.col("lemma").alias("lex_lemma")
@@ -549,7 +549,7 @@ def approx_top_words(spark: SparkSession, folder: str, total: int = 20, counters
     """
     from postlens.operators.sketches import heavy_hitters
 
-    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder)), with_topic_col=False)
+    toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
     top = heavy_hitters(toks.select(F.col("content").alias("item")), counters, total)
     return top.select(F.col("item").alias("content"), "est_count")
 
