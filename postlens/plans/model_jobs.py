@@ -33,9 +33,10 @@ from postlens.operators.annotate import _shifted
 from postlens.operators.params import Lexicon
 from postlens.sources.tables import read_table
 
-# Hashed vocabulary size; small enough that the model and its gradients stay
-# a few hundred kilobytes whatever the data volume.
-NUM_FEATURES = 1 << 12
+# Hashed vocabulary size.  It keeps the model small whatever the data volume
+# and lets the regressions use the normal-equation solver, which needs one
+# distributed pass (a summed Gram matrix) instead of one job per iteration.
+NUM_FEATURES = 1 << 11
 POLARITY_REG = 0.1
 MAGNITUDE_REG = 0.01
 
@@ -90,19 +91,24 @@ def training_rows(enriched: DataFrame) -> DataFrame:
 
 
 def train_sentiment(enriched: DataFrame, lex: Lexicon, iters: int = 100):
-    """Fit the polarity and magnitude regressions on usable stored rows."""
+    """Fit the polarity and magnitude regressions on usable stored rows.
+
+    The feature rows are persisted for the fits (each makes several passes)
+    and released afterwards, so the JSON is parsed and annotated once.
+    """
     data = with_features(
         training_rows(enriched).withColumnRenamed("polarity", "y_pol").withColumnRenamed("magnitude", "y_mag"),
         lex,
-    )
+    ).select("pol_features", "mag_features", "y_pol", "y_mag").persist()
     pol = LinearRegression(
         featuresCol="pol_features", labelCol="y_pol", predictionCol="polarity",
-        regParam=POLARITY_REG, maxIter=iters, standardization=False,
+        regParam=POLARITY_REG, maxIter=iters, standardization=False, solver="normal",
     ).fit(data)
     mag = LinearRegression(
         featuresCol="mag_features", labelCol="y_mag", predictionCol="magnitude",
-        regParam=MAGNITUDE_REG, maxIter=iters, standardization=False,
+        regParam=MAGNITUDE_REG, maxIter=iters, standardization=False, solver="normal",
     ).fit(data)
+    data.unpersist()
     return pol, mag
 
 
