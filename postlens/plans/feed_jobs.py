@@ -256,3 +256,18 @@ def feed_to_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> Data
         F.lower("t.content").alias("content")
     )
     return top_k(count_by(nouns, ["content"]), total).select("rank", "content", "count")
+
+
+def hourly_keyword_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per tracked term (lower-cased) per UTC hour of arrival; repeats count."""
+    posts = keep(classified_feed(spark, folder), F.col("is_post"))
+    hits = posts.select("received_at", F.explode("matched_terms").alias("term"))
+    return hits.groupBy(F.window("received_at", "1 hour").alias("w"), "term").agg(
+        F.count(F.lit(1)).alias("n_posts")
+    ).select(F.col("w.start").alias("hour"), "term", "n_posts")
+
+
+HOURLY_KEYWORD_VOLUME_SQL = _feed_sql(
+    "SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', received_at)) AS hour, term, count(*) AS n_posts"
+    " FROM (SELECT received_at, unnest(matched_terms) AS term FROM flags WHERE is_post) GROUP BY 1, 2"
+)

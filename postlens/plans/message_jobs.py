@@ -435,3 +435,28 @@ DEAD_LETTERS_SQL = _msg_sql(
     "SELECT message_id, data AS payload, CASE WHEN NOT post_ok THEN 'parse' ELSE 'no_text' END"
     " AS error_kind FROM msg_text WHERE text IS NULL"
 )
+
+
+def late_messages_by_hour(spark: SparkSession, folder: str, late_hours: int = 6) -> DataFrame:
+    """Delivered messages published more than ``late_hours`` after their event time, per publish hour.
+
+    Sizes the late data the streaming jobs must accept (they keep every late
+    row).  Hours are UTC tumbling windows of the publish time.
+    """
+    timed = message_event_time(spark, folder).filter(
+        F.col("lag_seconds") > F.lit(late_hours * 3600)
+    )
+    return timed.groupBy(F.window("publish_time", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_late"), F.max("lag_seconds").alias("max_lag_seconds")
+    ).select(F.col("w.start").alias("publish_hour"), "n_late", "max_lag_seconds")
+
+
+LATE_MESSAGES_BY_HOUR_SQL = (
+    "SELECT time_bucket(INTERVAL 1 HOUR, publish_time) AS publish_hour, count(*) AS n_late,"
+    " max(lag_seconds) AS max_lag_seconds FROM ("
+    + MESSAGE_EVENT_TIME_SQL.replace(
+        "SELECT message_id, publish_time, created_at AS created_at_attr",
+        "SELECT message_id, timezone('UTC', publish_time) AS publish_time, created_at AS created_at_attr",
+    )
+    + ") WHERE lag_seconds > 21600 GROUP BY 1"
+)

@@ -554,3 +554,26 @@ def approx_top_words(spark: SparkSession, folder: str, total: int = 20, counters
     return top.select(F.col("item").alias("content"), "est_count")
 
 STREAM_TOPIC_COUNTS_SQL = _with("SELECT topic, count(*) AS n_rows FROM topicked GROUP BY topic")
+
+
+def top_authors_by_topic(spark: SparkSession, folder: str, total: int = 10) -> DataFrame:
+    """The ``total`` most active posting accounts per topic (usable rows, repeats counted).
+
+    Counts aggregate map-side first, so an account that writes a large share
+    of all posts adds one partial row per task; the ranking keeps only the
+    top rows of each task before the shuffle by topic.
+    """
+    rows = _author_rows(spark, folder).filter(F.col("author").isNotNull())
+    counts = rows.groupBy("topic", "author").agg(F.count(F.lit(1)).alias("n_posts"))
+    ranked = top_k(counts, total, by="n_posts", tie="author", groups=["topic"])
+    return ranked.select("topic", "rank", "author", "n_posts")
+
+
+TOP_AUTHORS_BY_TOPIC_SQL = _with(
+    f"""
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY n_posts DESC, author) AS INTEGER) AS rank,
+       author, n_posts
+FROM (SELECT topic, author, count(*) AS n_posts FROM ({_AUTHORS}) WHERE author IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= 10
+"""
+)

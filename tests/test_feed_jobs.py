@@ -8,6 +8,7 @@ from postlens.plans import feed_jobs as fj
 from tests.compare import assert_same, duck
 
 CASES = {
+    "hourly_keyword_volume": fj.HOURLY_KEYWORD_VOLUME_SQL,
     "parse_feed_records": fj.PARSE_FEED_RECORDS_SQL,
     "well_formed_posts": fj.WELL_FORMED_POSTS_SQL,
     "keyword_matched_posts": fj.KEYWORD_MATCHED_POSTS_SQL,

@@ -8,6 +8,7 @@ from postlens.plans import stored_analyses as sa
 from tests.compare import assert_same, duck
 
 CASES = {
+    "top_authors_by_topic": sa.TOP_AUTHORS_BY_TOPIC_SQL,
     "top_nouns": sa.TOP_NOUNS_SQL,
     "top_adjectives_by_topic": sa.TOP_ADJECTIVES_BY_TOPIC_SQL,
     "top_adjectives_common": sa.TOP_ADJECTIVES_COMMON_SQL,
