@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonfn
-from postlens.functions.text import lower_all, words
 from postlens.functions.timefn import parse_event_time
 from postlens.operators.params import TrackTerms
 from postlens.operators.rows import keep
@@ -69,10 +68,10 @@ def classified(feed: DataFrame, terms: TrackTerms, value_col: str = "value") ->
     cols = post_columns(F.col("_v"))
     df = parsed.select(*feed.columns, *[c.alias(n) for n, c in cols.items()])
     post = is_post(F.col("_obj"), F.col("id_str"), F.col("text"))
-    matched = F.when(post, terms.matched(lower_all(words(F.col("text")))))
-    df = df.withColumn("is_object", F.col("_obj")).withColumn("is_post", post).withColumn(
-        "matched_terms", matched
-    )
+    df = terms.with_matches(df.withColumn("is_post", post), "text", "_matches")
+    df = df.withColumn("is_object", F.col("_obj")).withColumn(
+        "matched_terms", F.when(F.col("is_post"), F.col("_matches"))
+    ).drop("_matches")
     df = df.withColumn(
         "is_matched", F.col("is_post") & F.coalesce(F.size("matched_terms") > 0, F.lit(False))
     )

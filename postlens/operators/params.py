@@ -47,32 +47,67 @@ def _member_of(values):
     return lambda x: in_set(x, values)
 
 
+def _fetch_or_none(df: DataFrame, limit: int) -> list | None:
+    rows = df.limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
+
+
 @dataclass(frozen=True)
 class TopicAliases:
-    """Lower-case aliases per topic; a text's topic is the one topic it hits."""
+    """Lower-case aliases per topic; a text's topic is the one topic it hits.
+
+    Alias tables up to ``limit`` rows are compiled into the plan
+    (``by_topic``).  A larger table is kept as a DataFrame (``table``) and
+    looked up with a join (``operators.lookup``).
+    """
 
     by_topic: dict[str, frozenset[str]]
     fallback: str = "common"
+    table: DataFrame | None = None
+    topic_names: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, df: DataFrame, fallback: str = "common", limit: int = DEFAULT_PARAM_LIMIT):
+        pairs = df.select("alias", "topic").filter(F.col("alias").isNotNull() & F.col("topic").isNotNull())
+        rows = _fetch_or_none(pairs, limit)
+        if rows is None:
+            names = bounded_rows(pairs.select("topic").distinct(), limit, "topics")
+            table = pairs.select(F.col("alias").alias("word"), F.col("topic").alias("label"))
+            return cls({}, fallback, table, tuple(sorted(r["topic"] for r in names)))
         by_topic: dict[str, set[str]] = {}
-        for r in bounded_rows(df.select("alias", "topic"), limit, "topic_aliases"):
-            if r["alias"] is None or r["topic"] is None:
-                continue
+        for r in rows:
             by_topic.setdefault(r["topic"], set()).add(r["alias"])
         return cls({t: frozenset(a) for t, a in by_topic.items()}, fallback)
 
+    @property
+    def compiled(self) -> bool:
+        return self.table is None
+
     @property
     def topics(self) -> list[str]:
-        return sorted(self.by_topic)
+        return sorted(self.by_topic) if self.compiled else list(self.topic_names)
+
+    def topic_from_labels(self, labels: Column) -> Column:
+        """Topic from the sorted distinct topics a text hit."""
+        return F.when(F.size(labels) == 1, F.element_at(labels, 1)).otherwise(F.lit(self.fallback))
+
+    def label(self, df: DataFrame, key: str, words_of, out: str = "topic") -> DataFrame:
+        """Add the topic of text column ``key`` whose lower-cased words are ``words_of(key)``."""
+        if self.compiled:
+            return df.withColumn(out, self.topic_of(words_of(F.col(key))))
+        from postlens.operators.lookup import labels_by_text
+
+        labelled = labels_by_text(df, key, words_of, self.table, "_topics")
+        return labelled.withColumn(out, self.topic_from_labels(F.col("_topics"))).drop("_topics")
 
     def topic_of(self, lowered: Column) -> Column:
-        """Topic of an array of lower-cased token strings.
+        """Topic of an array of lower-cased token strings (compiled tables only).
 
         Exactly one topic hit gives that topic; none or several give the
         fallback.  Token order and repeats do not matter.
         """
+        if not self.compiled:
+            raise ParameterTableTooLarge("topic aliases exceed the compiled limit; use label()")
         if not self.by_topic:
             return F.lit(self.fallback)
         hits = [
@@ -85,14 +120,37 @@ class TopicAliases:
 
 @dataclass(frozen=True)
 class TrackTerms:
-    """Tracked feed keywords, matched as whole words ignoring case."""
+    """Tracked feed keywords, matched as whole words ignoring case.
+
+    Term lists up to ``limit`` rows are compiled into the plan; a larger list
+    is kept as a DataFrame (``table``) and matched with a join.
+    """
 
     terms: tuple[str, ...]
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, df: DataFrame, limit: int = DEFAULT_PARAM_LIMIT):
-        rows = bounded_rows(df.select("term"), limit, "track_terms")
-        return cls(tuple(r["term"] for r in rows if r["term"] is not None))
+        terms = df.select("term").filter(F.col("term").isNotNull())
+        rows = _fetch_or_none(terms, limit)
+        if rows is None:
+            lowered = terms.select(F.lower("term").alias("word")).distinct()
+            return cls((), lowered.select("word", F.col("word").alias("label")))
+        return cls(tuple(r["term"] for r in rows))
+
+    @property
+    def compiled(self) -> bool:
+        return self.table is None
+
+    def with_matches(self, df: DataFrame, text: str, out: str = "matched_terms") -> DataFrame:
+        """Add ``out``: the sorted distinct lower-cased terms among the text's words."""
+        from postlens.functions.text import lower_all, words
+
+        if self.compiled:
+            return df.withColumn(out, self.matched(lower_all(words(F.col(text)))))
+        from postlens.operators.lookup import labels_by_text
+
+        return labels_by_text(df, text, lambda t: lower_all(words(t)), self.table, out)
 
     @property
     def lowered(self) -> list[str]:

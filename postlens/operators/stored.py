@@ -111,8 +111,14 @@ def token_contents(tokens: Column) -> Column:
 
 
 def with_topic(df: DataFrame, aliases: TopicAliases) -> DataFrame:
-    """Label each usable row with its topic from all of its tokens."""
-    return df.withColumn("topic", aliases.topic_of(token_contents(F.col("tokens"))))
+    """Label each usable row with its topic from all of its tokens.
+
+    A compiled alias table labels each row in place; a larger one is looked
+    up once per distinct ``syntax`` text.
+    """
+    if aliases.compiled:
+        return df.withColumn("topic", aliases.topic_of(token_contents(F.col("tokens"))))
+    return aliases.label(df, "syntax", lambda s: token_contents(stored_tokens(s)))
 
 
 def kept_tokens(tokens: Column, pos: str | None = None) -> Column:

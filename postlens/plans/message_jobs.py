@@ -131,9 +131,7 @@ def _mention_rows(spark: SparkSession, folder: str, with_topic: bool = False) ->
     m = entities.mention_rows(docs, gaz_df, gaz)
     if with_topic:
         aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
-        topics = docs.select(
-            "message_id", aliases.topic_of(lower_all(tokens(F.col("text")))).alias("topic")
-        )
+        topics = aliases.label(docs, "text", lambda t: lower_all(tokens(t))).select("message_id", "topic")
         return m.join(topics, "message_id")
     return m
 
@@ -240,9 +238,7 @@ def messages_to_state_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         & (F.col("place.place_type") == F.lit("city"))
         & F.col("place.full_name").isNotNull(),
     )
-    df = annotate.annotate_text(df, lex, "text").withColumn(
-        "topic", aliases.topic_of(lower_all(F.transform("tokens", lambda t: t["content"])))
-    )
+    df = aliases.label(annotate.annotate_text(df, lex, "text"), "text", lambda t: lower_all(tokens(t)))
     return df.groupBy(state_of_place(F.col("place.full_name")).alias("state"), "topic").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("polarity").alias("avg_polarity"),

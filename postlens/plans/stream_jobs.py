@@ -10,7 +10,6 @@ folders resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
