@@ -42,25 +42,27 @@ def _shifted(arr: Column, k: int) -> Column:
     return F.slice(F.concat(pad, F.slice(arr, 1, F.greatest(n - k, F.lit(0)))), 1, n)
 
 
-def token_weights(lw: Column, lex: Lexicon) -> Column:
+def token_weights(lw: Column, lex: Lexicon, weights: Column | None = None) -> Column:
     """Signed weight per lower-cased token, negation applied.
 
+    ``weights`` gives the unsigned weights when they were looked up already
+    (a lexicon too large to compile); otherwise they come from the lexicon.
     The preceding tokens are brought next to each token by shifted copies of
     the array, so every element is weighed in constant time.
     """
     window = lex.negation_window
+    base = weights if weights is not None else F.transform(lw, lambda x: lex.weight_of(x))
     if window == 0:
-        return F.transform(lw, lambda x: lex.weight_of(x))
+        return base
     before = [_shifted(lw, k).alias(f"p{k}") for k in range(1, window + 1)]
-    zipped = F.arrays_zip(lw.alias("w"), *before)
+    zipped = F.arrays_zip(base.alias("w"), *before)
 
     def weigh(z: Column) -> Column:
         negated = None
         for k in range(1, window + 1):
             hit = F.coalesce(lex.is_negator(z[f"p{k}"]), F.lit(False))
             negated = hit if negated is None else negated | hit
-        w = lex.weight_of(z["w"])
-        return F.when(negated, -w).otherwise(w)
+        return F.when(negated, -z["w"]).otherwise(z["w"])
 
     return F.transform(zipped, weigh)
 
@@ -88,12 +90,56 @@ def sentiment(weights: Column) -> Column:
     return F.aggregate(weights, zero, step, finish)
 
 
+def _annotate_by_join(df: DataFrame, lex: Lexicon, text_col: str) -> DataFrame:
+    """``annotate_text`` for a lexicon too large to compile into the plan.
+
+    Each distinct text is tokenised once; its tokens meet the lexicon in a
+    join on the lower-cased word, are put back in order, and are scored with
+    the same expressions as the compiled path.  The annotations return to the
+    rows by a join on the text (equal texts, equal annotations).
+    """
+    texts = df.select(F.col(text_col).alias("_key")).filter(F.col("_key").isNotNull()).distinct()
+    toks = texts.select("_key", F.posexplode(tokens(F.col("_key"))).alias("i", "tok"))
+    looked = toks.join(lex.table, F.lower(toks["tok"]) == lex.table["word"], "left")
+    per = looked.groupBy("_key").agg(
+        F.array_sort(
+            F.collect_list(F.struct("i", "tok", F.col("pos").alias("lex_pos"), "weight"))
+        ).alias("_t")
+    )
+    t = F.coalesce(F.col("_t"), F.array().cast(per.schema["_t"].dataType))
+    scored = per.select(
+        "_key",
+        F.transform(
+            t,
+            lambda x: F.struct(lex.rule_tag(x["tok"], x["lex_pos"]).alias("partOfSpeech"), x["tok"].alias("content")),
+        ).alias("_tokens"),
+        sentiment(
+            token_weights(
+                F.transform(t, lambda x: F.lower(x["tok"])),
+                lex,
+                F.transform(t, lambda x: F.coalesce(x["weight"], F.lit(0))),
+            )
+        ).alias("_s"),
+    )
+    joined = df.join(scored, df[text_col] == scored["_key"], "left")
+    has_text = F.col(text_col).isNotNull()
+    empty = F.array().cast(scored.schema["_tokens"].dataType)
+    return joined.select(
+        *[joined[c] for c in df.columns],
+        F.when(has_text, F.coalesce(F.col("_tokens"), empty)).alias("tokens"),
+        F.when(has_text, F.coalesce(F.col("_s.polarity"), F.lit(0.0))).alias("polarity"),
+        F.when(has_text, F.coalesce(F.col("_s.magnitude"), F.lit(0.0))).alias("magnitude"),
+    )
+
+
 def annotate_text(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
     """Add ``tokens`` (tagged) and ``polarity``/``magnitude`` for a text column.
 
     A NULL text gives NULL annotations; an empty text gives an empty token
     array and zero scores.
     """
+    if not lex.compiled:
+        return _annotate_by_join(df, lex, text_col)
     toks = tokens(F.col(text_col))
     annotated = df.withColumn("_toks", toks).withColumn("_lw", lower_all(F.col("_toks")))
     scores = sentiment(token_weights(F.col("_lw"), lex))

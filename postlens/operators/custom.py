@@ -86,6 +86,8 @@ class LexiconAnnotator:
     def __init__(self, lex: Lexicon):
         import regex
 
+        if not lex.compiled:
+            raise ValueError("the example annotator needs a lexicon within the compiled limit")
         self._token = regex.compile(TOKEN_PATTERN)
         self._digits = regex.compile(r"^\p{Nd}+$")
         self._word = regex.compile(r"[\p{L}\p{Nd}]")

@@ -23,7 +23,7 @@ from postlens.operators.params import Gazetteer, in_set
 
 
 def alias_lengths(gaz: Gazetteer) -> list[int]:
-    return sorted({len(a.split(" ")) for a in gaz.aliases})
+    return list(gaz.lengths)
 
 
 def matched_runs(docs: DataFrame, gaz: Gazetteer, key: str = "message_id", text: str = "text") -> DataFrame:
@@ -45,9 +45,14 @@ def matched_runs(docs: DataFrame, gaz: Gazetteer, key: str = "message_id", text:
                 F.when(complete, F.concat_ws(" ", *parts)).alias("alias"),
             )
         )
-    hits = words.select(
-        key, "s", F.inline(F.filter(F.array(*runs), lambda r: in_set(r["alias"], gaz.aliases)))
-    )
+    if gaz.compiled:
+        hits = words.select(
+            key, "s", F.inline(F.filter(F.array(*runs), lambda r: in_set(r["alias"], gaz.aliases)))
+        )
+    else:
+        # Too many aliases to compile: every complete run meets the alias table.
+        runs_df = words.select(key, "s", F.inline(F.filter(F.array(*runs), lambda r: r["alias"].isNotNull())))
+        hits = runs_df.join(gaz.table.select("alias"), "alias").select(key, "s", "l", "alias")
     earlier = (
         Window.partitionBy(key)
         .orderBy(F.col("s").asc(), F.col("l").desc())

@@ -170,53 +170,70 @@ DEFAULT_NEGATORS = ("not", "no", "never")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word list with tag, lemma and sentiment weight, keyed by lower-case word."""
+    """Word list with tag and sentiment weight, keyed by lower-case word.
+
+    Up to ``limit`` words are compiled into hash-set tests (``pos`` and
+    ``weight``); a larger lexicon is kept as a DataFrame (``table``, columns
+    ``word, pos, weight``) and joined to the distinct texts instead.
+    """
 
     pos: dict[str, str]
     weight: dict[str, int]
     negators: tuple[str, ...] = DEFAULT_NEGATORS
     negation_window: int = 3
     default_tag: str = "NOUN"
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, df: DataFrame, negators=DEFAULT_NEGATORS, limit: int = DEFAULT_PARAM_LIMIT):
+        words = df.select(F.lower("word").alias("word"), "pos", "weight").filter(F.col("word").isNotNull())
+        rows = _fetch_or_none(words, limit)
+        if rows is None:
+            return cls({}, {}, tuple(negators), table=words)
         pos: dict[str, str] = {}
         weight: dict[str, int] = {}
-        for r in bounded_rows(df.select("word", "pos", "weight"), limit, "lexicon"):
-            w = r["word"]
-            if w is None:
-                continue
-            w = w.lower()
+        for r in rows:
             if r["pos"] is not None:
-                pos[w] = r["pos"]
+                pos[r["word"]] = r["pos"]
             if r["weight"]:
-                weight[w] = int(r["weight"])
+                weight[r["word"]] = int(r["weight"])
         return cls(pos, weight, tuple(negators))
 
+    @property
+    def compiled(self) -> bool:
+        return self.table is None
+
+    def rule_tag(self, token: Column, listed: Column | None = None) -> Column:
+        """Tag of a token from its listed tag, else NUM, PUNCT or the default."""
+        expr = F.when(listed.isNotNull(), listed) if listed is not None else None
+        rules = [
+            (token.rlike(r"^\p{Nd}+$"), "NUM"),
+            (~token.rlike(r"[\p{L}\p{Nd}]"), "PUNCT"),
+        ]
+        for cond, p in rules:
+            expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
+        return expr.otherwise(F.lit(self.default_tag))
+
     def tag(self, token: Column) -> Column:
-        """Part-of-speech tag of one token (original case).
+        """Part-of-speech tag of one token (original case); compiled lexicons only.
 
         First match wins: lexicon entry of the lower-cased token, all digits
         (NUM), no letter or digit (PUNCT), else the default tag.
         """
+        self._require_compiled()
         lw = F.lower(token)
         by_tag: dict[str, list[str]] = {}
         for w, p in self.pos.items():
             by_tag.setdefault(p, []).append(w)
-        expr = None
+        listed = None
         for p, ws in sorted(by_tag.items()):
             cond = in_set(lw, ws)
-            expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
-        rules = [
-            (token.rlike(r"^\p{Nd}+$"), "NUM"),
-            (~token.rlike(r"[\p{L}\p{Nd}]"), "PUNCT"),
-        ]
-        for cond, p in rules:
-            expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
-        return expr.otherwise(F.lit(self.default_tag))
+            listed = F.when(cond, F.lit(p)) if listed is None else listed.when(cond, F.lit(p))
+        return self.rule_tag(token, listed)
 
     def weight_of(self, lw: Column) -> Column:
         """Integer sentiment weight of a lower-cased token (0 when unlisted)."""
+        self._require_compiled()
         by_weight: dict[int, list[str]] = {}
         for w, v in self.weight.items():
             by_weight.setdefault(v, []).append(w)
@@ -229,17 +246,37 @@ class Lexicon:
     def is_negator(self, lw: Column) -> Column:
         return in_set(lw, self.negators)
 
+    def _require_compiled(self) -> None:
+        if not self.compiled:
+            raise ParameterTableTooLarge(
+                "the lexicon exceeds the compiled limit; use annotate.annotate_text, which joins it"
+            )
+
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """Entity aliases (lower-case tokens joined by single spaces)."""
+    """Entity aliases (lower-case tokens joined by single spaces).
+
+    Up to ``limit`` aliases are compiled into a hash-set test; a larger
+    gazetteer is kept as a DataFrame (``table``) and matched with a join.
+    ``lengths`` lists the alias lengths in tokens that occur.
+    """
 
     aliases: frozenset[str]
-    max_tokens: int
+    lengths: tuple[int, ...]
+    table: DataFrame | None = None
 
     @classmethod
     def from_table(cls, df: DataFrame, limit: int = DEFAULT_PARAM_LIMIT):
-        rows = bounded_rows(df.select("alias"), limit, "gazetteer")
-        aliases = frozenset(r["alias"] for r in rows if r["alias"] is not None)
-        longest = max((len(a.split(" ")) for a in aliases), default=0)
-        return cls(aliases, longest)
+        names = df.select("alias").filter(F.col("alias").isNotNull())
+        rows = _fetch_or_none(names, limit)
+        if rows is None:
+            n = F.size(F.split(F.col("alias"), " ")).alias("n")
+            lengths = bounded_rows(names.select(n).distinct(), limit, "alias lengths")
+            return cls(frozenset(), tuple(sorted(r["n"] for r in lengths)), names)
+        aliases = frozenset(r["alias"] for r in rows)
+        return cls(aliases, tuple(sorted({len(a.split(" ")) for a in aliases})))
+
+    @property
+    def compiled(self) -> bool:
+        return self.table is None

@@ -251,8 +251,13 @@ def feed_to_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> Data
 
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     lines = keep(classified_feed(spark, folder), F.col("is_admitted"))
-    tagged = tagged_tokens(tokens(F.col("text")), lex)
-    nouns = lines.select(F.explode(kept_tokens(tagged, "NOUN")).alias("t")).select(
+    if lex.compiled:
+        tagged = lines.select(tagged_tokens(tokens(F.col("text")), lex).alias("tokens"))
+    else:
+        from postlens.operators.annotate import annotate_text
+
+        tagged = annotate_text(lines.select("text"), lex, "text").select("tokens")
+    nouns = tagged.select(F.explode(kept_tokens(F.col("tokens"), "NOUN")).alias("t")).select(
         F.lower("t.content").alias("content")
     )
     return top_k(count_by(nouns, ["content"]), total).select("rank", "content", "count")

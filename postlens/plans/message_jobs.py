@@ -106,16 +106,17 @@ def token_details(spark: SparkSession, folder: str) -> DataFrame:
     docs = annotate.messages_with_text(_messages(spark, folder))
     rows = annotate.token_rows_with_offsets(docs)
     lemmas = read_table(spark, folder, "lexicon").select(
-        F.lower("word").alias("_word"), F.col("lemma").alias("_lemma")
+        F.lower("word").alias("_word"), F.col("lemma").alias("_lemma"), F.col("pos").alias("_pos")
     )
     joined = rows.join(lemmas, F.lower(rows["content"]) == lemmas["_word"], "left")
+    pos = lex.tag(F.col("content")) if lex.compiled else lex.rule_tag(F.col("content"), F.col("_pos"))
     return joined.select(
         "message_id",
         "position",
         "content",
         "begin_offset",
         F.coalesce(F.col("_lemma"), F.lower("content")).alias("lemma"),
-        lex.tag(F.col("content")).alias("pos"),
+        pos.alias("pos"),
         F.lit(None).cast("int").alias("head_index"),
         F.lit(None).cast("string").alias("dep_label"),
     )

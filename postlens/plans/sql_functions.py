@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators.params import TopicAliases
+from postlens.operators.params import ParameterTableTooLarge, TopicAliases
 from postlens.operators.stored import ERROR_MARKER, STOP_TOKENS
 from postlens.sources.tables import read_table
 
@@ -87,10 +87,13 @@ _TOKENS_TYPE = "ARRAY<STRUCT<partOfSpeech: STRING, content: STRING>>"
 def register_functions(spark: SparkSession, aliases: TopicAliases) -> None:
     """Define ``extract_tokens`` and ``extract_sentiment`` for this session.
 
-    They are layered: a SQL function binds each argument once, so the JSON
+    The alias table is written into the function bodies, so it must be within
+    the compiled limit.  They are layered: a SQL function binds each argument once, so the JSON
     texts are parsed once per row and the topic is computed once per row,
     whatever the number of tokens.
     """
+    if not aliases.compiled:
+        raise ParameterTableTooLarge("topic aliases exceed the compiled limit for SQL functions")
     stop = _in_list(STOP_TOKENS)
     marker = _quote(ERROR_MARKER)
     defs = [

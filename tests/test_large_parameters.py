@@ -36,3 +36,32 @@ def test_keyword_matches_by_join_equal_compiled(spark, sf01):
     b = admission.classified(feed, joined).select(*cols)
     assert spark_rows(a) == spark_rows(b)
     assert a.filter(F.col("is_admitted")).count() > 0
+
+
+def test_entity_mentions_by_join_equal_compiled(spark, sf01):
+    from postlens.operators import annotate, entities
+    from postlens.operators.params import Gazetteer
+
+    table = read_table(spark, sf01, "gazetteer")
+    compiled, joined = Gazetteer.from_table(table), Gazetteer.from_table(table, limit=3)
+    assert compiled.compiled and not joined.compiled and joined.lengths == compiled.lengths
+    docs = annotate.messages_with_text(read_table(spark, sf01, "post_messages"))
+    a = entities.mention_rows(docs, table, compiled)
+    b = entities.mention_rows(docs, table, joined)
+    assert spark_rows(a) == spark_rows(b)
+    assert a.count() > 0
+
+
+def test_annotation_by_join_equals_compiled(spark, sf01):
+    from postlens.operators import annotate
+    from postlens.operators.params import Lexicon
+
+    table = read_table(spark, sf01, "lexicon")
+    compiled, joined = Lexicon.from_table(table), Lexicon.from_table(table, limit=5)
+    assert compiled.compiled and not joined.compiled
+    msgs = annotate.message_post(read_table(spark, sf01, "post_messages").select("message_id", "data"))
+    # Rows without text, empty texts and repeated texts are all present here.
+    a = annotate.annotate_text(msgs, compiled).select("message_id", "text", "tokens", "polarity", "magnitude")
+    b = annotate.annotate_text(msgs, joined).select("message_id", "text", "tokens", "polarity", "magnitude")
+    assert spark_rows(a) == spark_rows(b)
+    assert a.filter(F.col("text") == "").count() > 0
