@@ -31,7 +31,7 @@ def test_heavy_hitters_exact_when_small(spark):
     assert got == [("a", 4), ("b", 3), ("c", 2)]
 
 
-def test_approx_top_words_contract(spark, sf01):
+def test_approx_top_words_bounds(spark, sf01):
     got = {r.content: r.est_count for r in sa.approx_top_words(spark, sf01).collect()}
     exact = {r.content: r.n for r in sa.word_counts_by_pos(spark, sf01).groupBy("content").agg(F.sum("n").alias("n")).collect()}
     total = sum(exact.values())
