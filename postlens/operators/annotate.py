@@ -16,7 +16,7 @@ annotating a table is one narrow projection - no join, no shuffle, no Python:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonfn
@@ -169,8 +169,6 @@ def token_rows_with_offsets(docs: DataFrame, key: str = "message_id", text: str
         utf16_length(F.col("p.gap")).alias("_gap16"),
         utf16_length(F.col("p.tok")).alias("_tok16"),
     )
-    from pyspark.sql import Window
-
     upto = Window.partitionBy(key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("_gap16") + F.col("_tok16")).over(upto)
     return rows.select(key, "position", "content", (end - F.col("_tok16")).cast("int").alias("begin_offset"))

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import state_of_place
+from postlens.functions.text import state_of_place, tokens
 from postlens.operators import admission
-from postlens.operators.params import TrackTerms
+from postlens.operators.annotate import annotate_text, tagged_tokens
+from postlens.operators.params import Lexicon, TrackTerms
+from postlens.operators.rank import count_by, top_k
 from postlens.operators.rows import keep
+from postlens.operators.stored import kept_tokens
 from postlens.sources.tables import read_table
 
 
@@ -243,19 +246,11 @@ def feed_to_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> Data
     Tagging and the stop-token and tag filters run in-row on the admitted
     text; only the per-task partial counts of nouns are shuffled.
     """
-    from postlens.operators.annotate import tagged_tokens
-    from postlens.functions.text import tokens
-    from postlens.operators.params import Lexicon
-    from postlens.operators.rank import count_by, top_k
-    from postlens.operators.stored import kept_tokens
-
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     lines = keep(classified_feed(spark, folder), F.col("is_admitted"))
     if lex.compiled:
         tagged = lines.select(tagged_tokens(tokens(F.col("text")), lex).alias("tokens"))
     else:
-        from postlens.operators.annotate import annotate_text
-
         tagged = annotate_text(lines.select("text"), lex, "text").select("tokens")
     nouns = tagged.select(F.explode(kept_tokens(F.col("tokens"), "NOUN")).alias("t")).select(
         F.lower("t.content").alias("content")

@@ -8,10 +8,10 @@ dead-letter list keep one row per delivered row, as the enricher sees them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import lower_all, tokens
+from postlens.functions.text import lower_all, state_of_place, tokens
 from postlens.functions.timefn import parse_event_time
 from postlens.operators import annotate, enrich, entities
 from postlens.operators.params import Gazetteer, Lexicon, TopicAliases
@@ -145,8 +145,6 @@ def entity_salience(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("mentions"),
         F.first("metadata").alias("metadata"),
     )
-    from pyspark.sql import Window
-
     total = F.sum("mentions").over(Window.partitionBy("message_id"))
     return per_entity.select(
         "message_id",
@@ -228,8 +226,6 @@ def messages_to_state_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
     Every delivered row counts (redeliveries included).
     """
-    from postlens.functions.text import state_of_place
-
     lex = _lexicon(spark, folder)
     aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
     df = enrich.with_post_fields(_messages(spark, folder).select("message_id", "data"))

@@ -20,9 +20,11 @@ from postlens.functions import jsonfn
 from postlens.functions.text import state_of_place
 from postlens.functions.timefn import parse_feed_time
 from postlens.operators import stored
+from postlens.operators.enrich import utc_date
 from postlens.operators.params import TopicAliases
 from postlens.operators.rank import count_by, top_k
 from postlens.operators.rows import keep
+from postlens.operators.sketches import heavy_hitters
 from postlens.sources.tables import read_table
 
 
@@ -278,11 +280,6 @@ def _dated_rows(spark: SparkSession, folder: str) -> DataFrame:
     ).filter(F.col("event_time").isNotNull())
 
 
-def utc_date(ts) -> "F.Column":
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
 def daily_topic_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Usable rows per UTC day of the post's creation time and topic."""
     rows = _dated_rows(spark, folder)
@@ -547,8 +544,6 @@ def approx_top_words(spark: SparkSession, folder: str, total: int = 20, counters
     Each estimate is within ``T / (counters + 1)`` of the exact count for
     ``T`` token rows (0.1% of T with the default 1000 counters).
     """
-    from postlens.operators.sketches import heavy_hitters
-
     toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
     top = heavy_hitters(toks.select(F.col("content").alias("item")), counters, total)
     return top.select(F.col("item").alias("content"), "est_count")
