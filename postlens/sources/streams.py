@@ -9,6 +9,7 @@ stopped and restarted from its checkpoint neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -49,11 +50,15 @@ def stream_landing(
 def stream_feed_lines(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream landed raw feed text files, one record per line (``value``)."""
+    """Stream landed raw feed text files, one record per line.
+
+    Columns ``value`` (the line) and ``received_at``, the processing time of
+    the micro-batch that read it (text files carry no arrival time).
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(folder).withColumn("received_at", F.current_timestamp())
 
 
 def append_files(

@@ -119,3 +119,26 @@ def test_collector_publishes_admitted_lines_and_counts(spark, sf001, scratch):
     totals = spark.read.parquet(f"{out}/t").collect()[0]
     assert totals.n_seen == feed.count()
     assert totals.n_admitted == want.count()
+
+
+def test_collector_reads_landed_text_lines(spark, scratch):
+    from postlens.sources.streams import stream_feed_lines
+
+    terms = TrackTerms(("Varga",))
+    # Invented feed lines: an admitted post, a delete notice, junk and a truncated line.
+    lines = [
+        '{"id_str":"1","text":"Varga tonight","place":{"country_code":"US","place_type":"city"}}',
+        '{"delete":{"status":{"id_str":"9"}}}',
+        "null",
+        '{"id_str":"2","text":"Varga',
+    ]
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "part-0.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    q = run_available(jobs.collector(stream_feed_lines(spark, landing), terms, f"{out}/m", f"{out}/cp"))
+    got = spark.read.parquet(f"{out}/m").collect()
+    assert [(r.id_str, r.data) for r in got] == [("1", lines[0])]
+    assert got[0].received_at is not None
+    metrics = [p["observedMetrics"]["ingest"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert sum(m["n_seen"] for m in metrics) == 4 and sum(m["n_invalid"] for m in metrics) == 2

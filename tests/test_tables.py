@@ -76,3 +76,18 @@ def test_migration_to_typed_layout(spark, sf01, scratch):
     assert [(r.content, r["count"]) for r in top] == [(r.content, r["count"]) for r in want]
     # The flat table is only read, so it still answers the flat analyses.
     assert spark_rows(sa.top_nouns(spark, sf01)) == spark_rows(sa.top_words_df(flat, "NOUN", 12))
+
+
+def test_append_registers_a_catalog_table(spark, sf001, scratch):
+    from postlens.sources.sinks import append_table
+
+    flat = read_table(spark, sf001, "enriched_posts")
+    path = os.path.join(scratch, "typed")
+    name = "typed_posts_catalog_check"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    append_table(spark, tj.typed_from_flat(flat), path, tj.MIGRATED_SCHEMA, ["event_date"], name)
+    append_table(spark, tj.typed_from_flat(flat), path, tj.MIGRATED_SCHEMA, ["event_date"], name)
+    assert spark.table(name).count() == 2 * flat.count()
+    day = spark.table(name).filter(F.col("event_date") == "2026-10-13")
+    assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
