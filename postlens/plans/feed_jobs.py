@@ -19,7 +19,9 @@ from postlens.operators.params import Lexicon, TrackTerms
 from postlens.operators.rank import count_by, top_k
 from postlens.operators.rows import keep
 from postlens.operators.stored import kept_tokens
+from postlens.sources.sinks import write_quarantine
 from postlens.sources.tables import read_table
+from postlens.streaming.runtime import new_run_dir
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,12 +73,19 @@ def geo_admitted_posts(spark: SparkSession, folder: str) -> DataFrame:
     return keep(df, F.col("is_post") & us_city).select("value", "id_str", "full_name")
 
 
-def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the collector does not admit, with the first failing check."""
     df = classified_feed(spark, folder)
     return keep(df, ~F.col("is_admitted")).select("value", "received_at", "reason")
 
 
+def rejected_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the lines the collector does not admit; return the quarantine."""
+    path = new_run_dir(spark, "rejected_feed_records") + "/quarantine"
+    write_quarantine(rejected_lines(spark, folder), path)
+    return spark.read.schema("value string, received_at timestamp, reason string").parquet(path)
+
+
 def admitted_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the collector admits, as messages to publish."""
     return admission.as_messages(keep(classified_feed(spark, folder), F.col("is_admitted")))

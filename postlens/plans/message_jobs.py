@@ -16,7 +16,9 @@ from postlens.functions.timefn import parse_event_time
 from postlens.operators import annotate, enrich, entities
 from postlens.operators.params import Gazetteer, Lexicon, TopicAliases
 from postlens.operators.rows import keep
+from postlens.sources.sinks import write_quarantine
 from postlens.sources.tables import read_table
+from postlens.streaming.runtime import new_run_dir
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +67,10 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered rows the enrichment cannot process, with their payloads."""
-    return enrich.dead_letters(_messages(spark, folder))
+    """Write delivered rows the enrichment cannot process to a dead-letter folder; return it."""
+    path = new_run_dir(spark, "dead_letters") + "/dead_letters"
+    write_quarantine(enrich.dead_letters(_messages(spark, folder)), path)
+    return spark.read.schema("message_id string, payload string, error_kind string").parquet(path)
 
 
 # ---------------------------------------------------------------- annotation

@@ -56,3 +56,8 @@ def append_table(
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``append_table`` with its columns in declared order."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def write_quarantine(df: DataFrame, path: str) -> None:
+    """Append rows set aside for inspection (rejected lines, dead letters) to ``path``."""
+    df.write.mode("append").parquet(path)

@@ -36,8 +36,17 @@ def collector(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) ->
 
 
 def ingest_totals(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) -> DataStreamWriter:
-    """Running totals of lines seen, admitted and invalid, kept in the checkpoint."""
-    lines = admission.classified(feed, terms)
+    """Running totals of lines seen, admitted and invalid, kept in the checkpoint.
+
+    The counts of each micro-batch are also published with the query
+    progress as the observed metric ``ingest``.
+    """
+    lines = admission.classified(feed, terms).observe(
+        "ingest",
+        F.count(F.lit(1)).alias("n_seen"),
+        F.count_if(F.col("is_admitted")).alias("n_admitted"),
+        F.count_if(~F.col("is_object")).alias("n_invalid"),
+    )
     totals = lines.agg(
         F.count(F.lit(1)).alias("n_seen"),
         F.count_if(F.col("is_admitted")).alias("n_admitted"),

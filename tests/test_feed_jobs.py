@@ -35,4 +35,4 @@ def test_funnel_is_monotone(spark, sf01):
 
 def test_rejected_plus_admitted_is_all(spark, sf01):
     n = fj._feed(spark, sf01).count()
-    assert fj.rejected_feed_records(spark, sf01).count() + fj.admitted_feed_records(spark, sf01).count() == n
+    assert fj.rejected_lines(spark, sf01).count() + fj.admitted_feed_records(spark, sf01).count() == n
