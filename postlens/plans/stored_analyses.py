@@ -21,11 +21,12 @@ from postlens.functions.text import state_of_place
 from postlens.functions.timefn import parse_feed_time
 from postlens.operators import stored
 from postlens.operators.enrich import utc_date
-from postlens.operators.params import TopicAliases
+from postlens.operators.params import TopicAliases, broadcast_if_small
 from postlens.operators.rank import count_by, top_k
 from postlens.operators.rows import keep
 from postlens.operators.sketches import heavy_hitters
 from postlens.sources.tables import read_table
+from postlens.streaming.runtime import work_root
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,16 +298,28 @@ def hourly_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Post ids stored in two or more usable rows, with their distinct versions."""
-    rows = stored.usable_rows(_enriched(spark, folder))
-    version = F.struct("tweet_object", "polarity", "magnitude", "syntax")
-    return (
-        rows.select(jsonfn.string_at(F.col("post"), "$.id_str").alias("id_str"), version.alias("v"))
-        .filter(F.col("id_str").isNotNull())
-        .groupBy("id_str")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("v").alias("n_versions"))
+    """Post ids stored in two or more usable rows, with their distinct versions.
+
+    Only ids are shuffled to find the repeated ones; that (small) set is
+    checkpointed, broadcast after a size check, and used to pick the repeated
+    rows, so only their full versions are shuffled for the exact distinct
+    count.
+    """
+    work_root(spark)
+    rows = stored.usable_rows(_enriched(spark, folder)).select(
+        jsonfn.string_at(F.col("post"), "$.id_str").alias("id_str"),
+        F.struct("tweet_object", "polarity", "magnitude", "syntax").alias("v"),
+    ).filter(F.col("id_str").isNotNull())
+    repeated = (
+        rows.groupBy("id_str")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") >= 2)
     )
+    repeated = broadcast_if_small(repeated)
+    versions = rows.join(repeated.select("id_str"), "id_str", "left_semi").groupBy("id_str").agg(
+        F.count_distinct("v").alias("n_versions")
+    )
+    return repeated.join(versions, "id_str").select("id_str", "n_rows", "n_versions")
 
 
 def error_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
