@@ -585,3 +585,9 @@ FROM (SELECT topic, author, count(*) AS n_posts FROM ({_AUTHORS}) WHERE author I
 QUALIFY rank <= 10
 """
 )
+
+# Top nouns over rows whose stored object is a JSON object (the typed layout's usable rows).
+TYPED_TOP_NOUNS_SQL = TOP_NOUNS_SQL.replace(
+    "AND json_valid(tweet_object)",
+    "AND CASE WHEN json_valid(tweet_object) THEN json_type(tweet_object) = 'OBJECT' ELSE false END",
+)

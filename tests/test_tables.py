@@ -91,3 +91,22 @@ def test_append_registers_a_catalog_table(spark, sf001, scratch):
     day = spark.table(name).filter(F.col("event_date") == "2026-10-13")
     assert "PartitionFilters: [isnotnull(event_date" in day._jdf.queryExecution().executedPlan().toString()
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_typed_analyses_match_flat_and_prune_dates(spark, sf01, scratch):
+    from postlens.functions import jsonfn
+    from postlens.plans import typed_analyses as ta
+
+    flat = read_table(spark, sf01, "enriched_posts")
+    path = os.path.join(scratch, "typed")
+    tj.migrate_flat_to_typed(spark, flat, path)
+    typed = read_back(spark, path, tj.MIGRATED_SCHEMA)
+    objects = flat.filter(jsonfn.is_object(jsonfn.parse(F.col("tweet_object"))))
+    assert spark_rows(ta.top_words(typed, "NOUN", 12)) == spark_rows(sa.top_words_df(objects, "NOUN", 12))
+    aliases = TopicAliases.from_table(read_table(spark, sf01, "topic_aliases"))
+    want = sa.labelled_rows(objects, aliases).groupBy("topic").agg(F.count(F.lit(1)).alias("n_rows"))
+    assert spark_rows(ta.topic_counts(typed, aliases)) == spark_rows(want)
+    day = ta.top_words(typed, "NOUN", 5, since="2026-10-13", until="2026-10-13")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert "parseJson" not in plan
