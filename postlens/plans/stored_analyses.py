@@ -13,7 +13,7 @@ Every function takes ``(spark, folder)`` and reads ``enriched_posts`` (and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonfn
@@ -591,3 +591,43 @@ TYPED_TOP_NOUNS_SQL = TOP_NOUNS_SQL.replace(
     "AND json_valid(tweet_object)",
     "AND CASE WHEN json_valid(tweet_object) THEN json_type(tweet_object) = 'OBJECT' ELSE false END",
 )
+
+
+def state_topic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each topic's share of the city-tagged usable posts of every state.
+
+    Counts are per (state, topic) first; the state totals are a window over
+    those few thousand groups, so no raw row is shuffled twice.
+    """
+    rows = sentiment_rows(spark, folder)
+    counts = rows.groupBy(F.col("place").alias("state"), "topic").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("state"))
+    return counts.select("state", "topic", "n", total.alias("state_total"), (F.col("n") / total).alias("share"))
+
+
+STATE_TOPIC_SHARE_SQL = _with(
+    "SELECT place AS state, topic, count(*) AS n, sum(count(*)) OVER (PARTITION BY place) AS state_total,"
+    " count(*) / sum(count(*)) OVER (PARTITION BY place) AS share FROM sentiment_rows GROUP BY place, topic"
+)
+
+
+def hourly_sentiment_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of mean polarity per topic from each hour with posts to the next one.
+
+    Rows are first reduced to hourly means (a partial aggregate); the
+    hour-to-hour difference is a ``lag`` window over each topic's short hourly
+    series, so the window never sees raw rows.
+    """
+    hourly = hourly_topic_sentiment(spark, folder).filter(F.col("avg_polarity").isNotNull())
+    prev = F.lag("avg_polarity").over(Window.partitionBy("topic").orderBy("window_start"))
+    return hourly.select(
+        "window_start", "topic", "n", "avg_polarity", (F.col("avg_polarity") - prev).alias("shift")
+    )
+
+
+HOURLY_SENTIMENT_SHIFT_SQL = (
+    "SELECT window_start, topic, n, avg_polarity,"
+    " avg_polarity - lag(avg_polarity) OVER (PARTITION BY topic ORDER BY window_start) AS shift FROM ("
+    + HOURLY_TOPIC_SENTIMENT_SQL
+    + ") WHERE avg_polarity IS NOT NULL"
+)

@@ -8,6 +8,8 @@ from postlens.plans import stored_analyses as sa
 from tests.compare import assert_same, duck
 
 CASES = {
+    "hourly_sentiment_shift": sa.HOURLY_SENTIMENT_SHIFT_SQL,
+    "state_topic_share": sa.STATE_TOPIC_SHARE_SQL,
     "top_authors_by_topic": sa.TOP_AUTHORS_BY_TOPIC_SQL,
     "top_nouns": sa.TOP_NOUNS_SQL,
     "top_adjectives_by_topic": sa.TOP_ADJECTIVES_BY_TOPIC_SQL,
