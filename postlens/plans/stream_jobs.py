@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
-from postlens.sources.streams import stream_table
+from postlens.sources.streams import read_latest, stream_table
 from postlens.sources.tables import POST_PLACE, STORED_TOKEN, read_table
 from postlens.streaming import jobs
 from postlens.streaming.runtime import new_run_dir, run_available
@@ -85,7 +85,8 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         jobs.ingest_totals(stream_table(spark, folder, "feed_records"), terms, f"{out}/totals", f"{out}/checkpoint")
     )
-    return spark.read.schema("n_seen bigint, n_admitted bigint, n_invalid bigint").parquet(f"{out}/totals")
+    schema = T.StructType.fromDDL("n_seen bigint, n_admitted bigint, n_invalid bigint")
+    return read_latest(spark, f"{out}/totals", schema)
 
 
 def _aliases(spark: SparkSession, folder: str) -> TopicAliases:
@@ -112,7 +113,7 @@ def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
             stream_table(spark, folder, "enriched_posts"), _aliases(spark, folder), f"{out}/counts", f"{out}/checkpoint"
         )
     )
-    return spark.read.schema("topic string, n_rows bigint").parquet(f"{out}/counts")
+    return read_latest(spark, f"{out}/counts", T.StructType.fromDDL("topic string, n_rows bigint"))
 
 
 def stream_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> DataFrame:
@@ -121,4 +122,5 @@ def stream_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> DataF
     run_available(
         jobs.top_words(stream_table(spark, folder, "enriched_posts"), "NOUN", total, f"{out}/top", f"{out}/checkpoint")
     )
-    return spark.read.schema("rank int, content string, count bigint").parquet(f"{out}/top")
+    schema = T.StructType.fromDDL("rank int, content string, count bigint")
+    return read_latest(spark, f"{out}/top", schema)

@@ -8,6 +8,8 @@ stopped and restarted from its checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,21 +78,37 @@ def append_files(
     return w
 
 
-def replace_each_batch(df: DataFrame, path: str, checkpoint: str, finish=None) -> DataStreamWriter:
-    """Write the full result of every micro-batch over the folder at ``path``.
+def result_per_batch(df: DataFrame, path: str, checkpoint: str, finish=None) -> DataStreamWriter:
+    """Write the full result of every micro-batch as a new folder under ``path``.
 
-    For running aggregates in complete mode: each batch rewrites the whole
-    current result, so a batch replayed after a failure writes the same rows
-    again and the folder always holds one consistent result.  ``finish`` may
-    transform the batch result (for example rank it) before it is written.
+    For running aggregates in complete mode: batch ``n`` writes
+    ``path/batch=n/attempt=<id>``, and nothing already written is changed or
+    removed.  A batch replayed after a failure writes the same rows as a new
+    attempt; ``read_latest`` reads one attempt of the newest batch, so the
+    result is always one consistent version.  ``finish`` may transform the
+    batch result (for example rank it) before it is written.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        attempt = uuid.uuid4().hex
+        out.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt}")
 
     return (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result written by ``result_per_batch`` at ``path``.
+
+    Only committed attempts are visible (the file committer publishes a
+    folder's files when its write job commits); of the newest batch the first
+    attempt by name is read.
+    """
+    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    versions = spark.read.schema(full).parquet(path)
+    newest = versions.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), "attempt").limit(1)
+    return versions.join(F.broadcast(newest), ["batch", "attempt"]).select(*schema.names)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from postlens.operators import admission, enrich, stored
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
 from postlens.operators.rank import top_k
-from postlens.sources.streams import append_files, replace_each_batch
+from postlens.sources.streams import append_files, result_per_batch
 
 
 def collector(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) -> DataStreamWriter:
@@ -52,7 +52,7 @@ def ingest_totals(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str)
         F.count_if(F.col("is_admitted")).alias("n_admitted"),
         F.count_if(~F.col("is_object")).alias("n_invalid"),
     )
-    return replace_each_batch(totals, out, checkpoint)
+    return result_per_batch(totals, out, checkpoint)
 
 
 def enrichment(messages: DataFrame, lex: Lexicon, table: str, checkpoint: str) -> DataStreamWriter:
@@ -75,7 +75,7 @@ def topic_counts(enriched: DataFrame, aliases: TopicAliases, out: str, checkpoin
     """Running count of usable rows per topic."""
     rows = stored.with_topic(stored.usable_rows(enriched), aliases)
     counts = rows.groupBy("topic").agg(F.count(F.lit(1)).alias("n_rows"))
-    return replace_each_batch(counts, out, checkpoint)
+    return result_per_batch(counts, out, checkpoint)
 
 
 def top_words(enriched: DataFrame, pos: str, total: int, out: str, checkpoint: str) -> DataStreamWriter:
@@ -86,4 +86,4 @@ def top_words(enriched: DataFrame, pos: str, total: int, out: str, checkpoint: s
     def rank(batch: DataFrame) -> DataFrame:
         return top_k(batch, total).select("rank", "content", "count")
 
-    return replace_each_batch(counts, out, checkpoint, finish=rank)
+    return result_per_batch(counts, out, checkpoint, finish=rank)

@@ -94,10 +94,13 @@ def test_running_counts_survive_restart(spark, sf001, scratch):
         run_available(jobs.topic_counts(src, aliases, f"{out}/counts", f"{out}/cp_counts"))
         src = stream_landing(spark, landing, "enriched_posts")
         run_available(jobs.top_words(src, "NOUN", 12, f"{out}/top", f"{out}/cp_top"))
-    counts = spark.read.parquet(f"{out}/counts")
+    from postlens.sources.streams import read_latest
+    from pyspark.sql import types as T
+
+    counts = read_latest(spark, f"{out}/counts", T.StructType.fromDDL("topic string, n_rows bigint"))
     want = sa.labelled_rows(enriched, aliases).groupBy("topic").count()
     assert spark_rows(counts) == spark_rows(want)
-    top = spark.read.parquet(f"{out}/top").select("rank", "content", "count")
+    top = read_latest(spark, f"{out}/top", T.StructType.fromDDL("rank int, content string, count bigint"))
     assert spark_rows(top) == spark_rows(sa.top_words_df(enriched, "NOUN", 12))
 
 
@@ -116,7 +119,10 @@ def test_collector_publishes_admitted_lines_and_counts(spark, sf001, scratch):
 
     want = admission.as_messages(admission.admitted(feed, terms))
     assert spark_rows(spark.read.parquet(f"{out}/m")) == spark_rows(want)
-    totals = spark.read.parquet(f"{out}/t").collect()[0]
+    from postlens.sources.streams import read_latest
+    from pyspark.sql import types as T
+
+    totals = read_latest(spark, f"{out}/t", T.StructType.fromDDL("n_seen bigint, n_admitted bigint, n_invalid bigint")).collect()[0]
     assert totals.n_seen == feed.count()
     assert totals.n_admitted == want.count()
 
@@ -142,3 +148,19 @@ def test_collector_reads_landed_text_lines(spark, scratch):
     assert got[0].received_at is not None
     metrics = [p["observedMetrics"]["ingest"] for p in q.recentProgress if p.get("observedMetrics")]
     assert sum(m["n_seen"] for m in metrics) == 4 and sum(m["n_invalid"] for m in metrics) == 2
+
+
+def test_read_latest_takes_one_attempt_of_the_newest_batch(spark, scratch):
+    from pyspark.sql import types as T
+
+    from postlens.sources.streams import read_latest
+
+    path = os.path.join(scratch, "result")
+    spark.createDataFrame([("old", 1)], "k string, n long").write.parquet(f"{path}/batch=0/attempt=a")
+    # A replayed batch: the same rows written twice as two attempts.
+    for attempt in ("b", "c"):
+        spark.createDataFrame([("new", 2), ("other", 3)], "k string, n long").write.parquet(
+            f"{path}/batch=1/attempt={attempt}"
+        )
+    got = read_latest(spark, path, T.StructType.fromDDL("k string, n long"))
+    assert sorted(tuple(r) for r in got.collect()) == [("new", 2), ("other", 3)]
