@@ -1,11 +1,13 @@
-"""Small parameter tables (aliases, keywords, lexicon, gazetteer).
-
-Parameter tables steer every row of a job, so the jobs compile them into
-column expressions (hash-set membership tests) that run inside each task with
-no join and no shuffle.  The tables are read through Spark and brought to the
-driver only behind a size check: ``bounded_rows`` fetches at most ``limit + 1``
-rows and refuses a table that is larger than the limit, so the driver never
-holds an unbounded table and the query plan stays small.
+"""Parameter tables (aliases, keywords, lexicon, gazetteer).
+
+Parameter tables steer every row of a job, so when they are small the jobs
+compile them into column expressions (hash-set membership tests) that run
+inside each task with no join and no shuffle.  A table is brought to the
+driver only behind a size check: at most ``limit + 1`` rows are fetched, so
+the driver never holds an unbounded table and the query plan stays small.
+A table larger than the limit is not compiled: it stays a DataFrame and the
+jobs look words up with an equi-join instead (``operators.lookup``,
+``annotate.annotate_text``, ``entities.matched_runs``), with the same results.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ class ParameterTableTooLarge(ValueError):
 
 
 def bounded_rows(df: DataFrame, limit: int = DEFAULT_PARAM_LIMIT, what: str = "table") -> list:
-    """All rows of a parameter table, after checking it holds at most ``limit`` rows."""
+    """All rows of a small table, refusing one with more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ParameterTableTooLarge(
