@@ -631,3 +631,50 @@ HOURLY_SENTIMENT_SHIFT_SQL = (
     + HOURLY_TOPIC_SENTIMENT_SQL
     + ") WHERE avg_polarity IS NOT NULL"
 )
+
+
+def repeat_posters_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose city-tagged usable posts come from more than one state.
+
+    One row per such account and state with its post count there and the
+    account's number of states.  Posts are counted per (account, state)
+    first, so the per-account window only sees a few rows per account, even
+    for an account that writes a large share of all posts.
+    """
+    rows = labelled_rows(_enriched(spark, folder), _aliases(spark, folder))
+    pf = stored.place_fields(F.col("post"))
+    city = rows.select(
+        jsonfn.string_at(F.col("post"), "$.user.id_str").alias("author"),
+        pf["place_type"].alias("place_type"),
+        pf["full_name"].alias("full_name"),
+    ).filter(
+        F.col("author").isNotNull() & (F.col("place_type") == F.lit("city")) & F.col("full_name").isNotNull()
+    )
+    counts = city.groupBy("author", state_of_place(F.col("full_name")).alias("state")).agg(
+        F.count(F.lit(1)).alias("n_posts")
+    )
+    n_states = F.count(F.lit(1)).over(Window.partitionBy("author"))
+    return counts.withColumn("n_states", n_states).filter(F.col("n_states") >= 2)
+
+
+REPEAT_POSTERS_BY_STATE_SQL = _with(
+    """
+SELECT author, state, n_posts, n_states FROM (
+  SELECT author, state, count(*) AS n_posts, count(*) OVER (PARTITION BY author) AS n_states
+  FROM (
+    SELECT CASE WHEN json_type(tweet_object, '$.user.id_str') = 'VARCHAR'
+                THEN json_extract_string(tweet_object, '$.user.id_str') END AS author,
+           regexp_replace(substr(full_name, instr(full_name, ',') + 1),
+                          '^[\\s\\p{Z}\\x{FEFF}]+|[\\s\\p{Z}\\x{FEFF}]+$', '', 'g') AS state
+    FROM (SELECT tweet_object,
+                 CASE WHEN json_type(tweet_object, '$.place.full_name') = 'VARCHAR'
+                      THEN json_extract_string(tweet_object, '$.place.full_name') END AS full_name
+            FROM topicked
+           WHERE json_type(tweet_object, '$.place.place_type') = 'VARCHAR'
+             AND json_extract_string(tweet_object, '$.place.place_type') = 'city')
+    WHERE full_name IS NOT NULL)
+  WHERE author IS NOT NULL
+  GROUP BY author, state)
+WHERE n_states >= 2
+"""
+)

@@ -65,3 +65,19 @@ def test_annotation_by_join_equals_compiled(spark, sf01):
     b = annotate.annotate_text(msgs, joined).select("message_id", "text", "tokens", "polarity", "magnitude")
     assert spark_rows(a) == spark_rows(b)
     assert a.filter(F.col("text") == "").count() > 0
+
+
+def test_compiled_only_uses_refuse_large_tables(spark, sf01):
+    import pytest
+
+    from postlens.operators.params import Lexicon, ParameterTableTooLarge
+    from postlens.plans import sql_functions
+
+    aliases = TopicAliases.from_table(read_table(spark, sf01, "topic_aliases"), limit=2)
+    with pytest.raises(ParameterTableTooLarge):
+        sql_functions.register_functions(spark, aliases)
+    with pytest.raises(ParameterTableTooLarge):
+        aliases.topic_of(F.array(F.lit("varga")))
+    lex = Lexicon.from_table(read_table(spark, sf01, "lexicon"), limit=5)
+    with pytest.raises(ParameterTableTooLarge):
+        lex.tag(F.lit("good"))

@@ -8,6 +8,7 @@ from postlens.plans import stored_analyses as sa
 from tests.compare import assert_same, duck
 
 CASES = {
+    "repeat_posters_by_state": sa.REPEAT_POSTERS_BY_STATE_SQL,
     "hourly_sentiment_shift": sa.HOURLY_SENTIMENT_SHIFT_SQL,
     "state_topic_share": sa.STATE_TOPIC_SHARE_SQL,
     "top_authors_by_topic": sa.TOP_AUTHORS_BY_TOPIC_SQL,
