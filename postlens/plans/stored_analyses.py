@@ -678,3 +678,30 @@ SELECT author, state, n_posts, n_states FROM (
 WHERE n_states >= 2
 """
 )
+
+
+def topic_switchers(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with usable posts under two or more candidate topics, with posts per topic.
+
+    Posts are counted per (account, topic) first; the per-account window then
+    sees at most one row per topic.
+    """
+    aliases = _aliases(spark, folder)
+    rows = _author_rows(spark, folder).filter(
+        F.col("author").isNotNull() & F.col("topic").isin(aliases.topics)
+    )
+    counts = rows.groupBy("author", "topic").agg(F.count(F.lit(1)).alias("n_posts"))
+    n_topics = F.count(F.lit(1)).over(Window.partitionBy("author"))
+    return counts.withColumn("n_topics", n_topics).filter(F.col("n_topics") >= 2)
+
+
+TOPIC_SWITCHERS_SQL = _with(
+    f"""
+SELECT author, topic, n_posts, n_topics FROM (
+  SELECT author, topic, count(*) AS n_posts, count(*) OVER (PARTITION BY author) AS n_topics
+  FROM ({_AUTHORS})
+  WHERE author IS NOT NULL AND topic IN (SELECT topic FROM topic_aliases)
+  GROUP BY author, topic)
+WHERE n_topics >= 2
+"""
+)
