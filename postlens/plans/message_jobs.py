@@ -457,3 +457,49 @@ LATE_MESSAGES_BY_HOUR_SQL = (
     )
     + ") WHERE lag_seconds > 21600 GROUP BY 1"
 )
+
+
+def negation_share_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic: weighted tokens of distinct message texts and how many a negator flips.
+
+    Shows how much the negation rule moves the lexicon scores.  Counts are
+    in-row array sizes summed per topic (a partial aggregate).
+    """
+    lex = _lexicon(spark, folder)
+    aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
+    docs = annotate.messages_with_text(_messages(spark, folder))
+    lw = lower_all(tokens(F.col("text")))
+    base = F.transform(lw, lambda x: lex.weight_of(x))
+    signed = annotate.token_weights(lw, lex, base)
+    pairs = F.arrays_zip(base.alias("b"), signed.alias("s"))
+    per_doc = aliases.label(docs, "text", lambda t: lower_all(tokens(t))).select(
+        "topic",
+        F.size(F.filter(base, lambda w: w != 0)).alias("weighted"),
+        F.size(F.filter(pairs, lambda p: (p["b"] != 0) & (p["s"] != p["b"]))).alias("flipped"),
+    )
+    out = per_doc.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum("weighted").alias("n_weighted"),
+        F.sum("flipped").alias("n_negated"),
+    )
+    return out.withColumn(
+        "negated_share", F.when(F.col("n_weighted") > 0, F.col("n_negated") / F.col("n_weighted"))
+    )
+
+
+NEGATION_SHARE_BY_TOPIC_SQL = _msg_sql(
+    r"""
+SELECT d.topic, count(*) AS n_messages, CAST(coalesce(sum(x.weighted), 0) AS BIGINT) AS n_weighted,
+       CAST(coalesce(sum(x.flipped), 0) AS BIGINT) AS n_negated,
+       CASE WHEN coalesce(sum(x.weighted), 0) > 0 THEN sum(x.flipped) / sum(x.weighted) END AS negated_share
+FROM (SELECT message_id,
+             (SELECT CASE WHEN count(DISTINCT ta.topic) = 1 THEN min(ta.topic) ELSE 'common' END
+                FROM topic_aliases ta
+               WHERE list_contains(list_transform(regexp_extract_all(docs.text,
+                       '&amp|[\p{L}\p{M}\p{N}_]+|[^\p{Z}\p{C}]'), lambda x: lower(x)), ta.alias)) AS topic
+        FROM docs) d
+LEFT JOIN (SELECT message_id, count_if(weight <> 0) AS weighted, count_if(weight <> 0 AND w <> weight) AS flipped
+             FROM weighted GROUP BY message_id) x ON x.message_id = d.message_id
+GROUP BY d.topic
+"""
+)

@@ -8,6 +8,7 @@ from postlens.plans import message_jobs as mj
 from tests.compare import assert_same, duck
 
 CASES = {
+    "negation_share_by_topic": mj.NEGATION_SHARE_BY_TOPIC_SQL,
     "late_messages_by_hour": mj.LATE_MESSAGES_BY_HOUR_SQL,
     "document_sentiment": mj.DOCUMENT_SENTIMENT_SQL,
     "pos_tokens": mj.POS_TOKENS_SQL,
