@@ -705,3 +705,19 @@ SELECT author, topic, n_posts, n_topics FROM (
 WHERE n_topics >= 2
 """
 )
+
+
+def weekday_hour_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable stored rows per weekday (1 = Sunday ... 7 = Saturday) and UTC hour of creation."""
+    rows = _dated_rows(spark, folder)
+    seconds = F.unix_seconds(F.col("event_time"))
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / F.lit(3600)).cast("int")
+    return rows.groupBy(
+        F.dayofweek(utc_date(F.col("event_time"))).alias("weekday"), hour.alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+WEEKDAY_HOUR_VOLUME_SQL = _with(
+    f"SELECT CAST(dayofweek(event_time) + 1 AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour,"
+    f" count(*) AS n FROM ({_DATED}) WHERE event_time IS NOT NULL GROUP BY 1, 2"
+)

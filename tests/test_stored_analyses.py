@@ -8,6 +8,7 @@ from postlens.plans import stored_analyses as sa
 from tests.compare import assert_same, duck
 
 CASES = {
+    "weekday_hour_volume": sa.WEEKDAY_HOUR_VOLUME_SQL,
     "topic_switchers": sa.TOPIC_SWITCHERS_SQL,
     "repeat_posters_by_state": sa.REPEAT_POSTERS_BY_STATE_SQL,
     "hourly_sentiment_shift": sa.HOURLY_SENTIMENT_SHIFT_SQL,
