@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 5
 _WORD_BASE = 0xC2B2AE3D27D4EB4F | 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -48,7 +48,8 @@ def _sequence_hashes(
 ) -> np.ndarray:
     """A hash of values[start:end] for every pair, from one running sum."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(base, len(values)), out=sums[1:])
+    np.multiply(values, powers(base, len(values)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     shift = powers(pow(base, -1, 1 << 64), len(values) + 1)
     spans = (sums[ends] - sums[starts]) * shift[starts]
     return mix(spans + (ends - starts).astype(np.uint64) * np.uint64(_BASE))

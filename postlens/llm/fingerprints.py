@@ -155,7 +155,7 @@ def compare_versions(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 n = len(part)
                 own = paragraph_digests(Texts(part.column("text")), mean_words)
                 size = np.bincount(own[1], minlength=n)

@@ -203,29 +203,23 @@ def near_duplicates(
         docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"), docs[text].alias("text")
     )
     kind = rows.schema["key"].dataType.simpleString()
-    sketches = saved(
-        rows.mapInArrow(
-            sketch, f"key {kind}, version long, node long, grams array<long>, bands array<long>"
-        ),
-        "sketches",
-    )
-    texts = saved(
-        sketches.where("node is not null")
-        .groupBy("node")
-        .agg(F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands")),
-        "texts",
+    sketches = rows.mapInArrow(
+        sketch, f"key {kind}, version long, node long, grams array<long>, bands array<long>"
     )
+    sketches = saved(sketches.withColumn("id", F.monotonically_increasing_id()), "sketches")
+    shared = sketches.where("node is not null")
+    texts = saved(shared.groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("id")), "texts")
 
     # texts that share a band belong to one group; groups are compared block by block
-    members = texts.select("node", F.explode("bands").alias("band"))
-    lowest = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("other")).where("b < other")
-    lowest = saved(lowest.select(F.col("band").alias("shared"), "b"), "bands")
+    members = shared.select("node", F.explode("bands").alias("band"))
+    lowest = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("other"))
+    lowest = saved(lowest.where("b < other").select(F.col("band").alias("shared"), "b"), "bands")
     groups = components(
         members.join(lowest, F.col("band") == F.col("shared")).select(F.col("node").alias("a"), "b")
     )
     blocks = groups.join(
         groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "root"
-    ).select("node", "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    ).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(
@@ -235,8 +229,8 @@ def near_duplicates(
         ),
     )
     placed = (
-        texts.select("node", "copies", "grams")
-        .join(blocks, "node")
+        shared.select("id", "grams")
+        .join(texts.join(blocks, "node").hint("merge"), "id")  # grows with the documents
         .select("root", "node", "copies", "grams", F.inline(pairs))
     )
     linked = saved(
@@ -245,19 +239,27 @@ def near_duplicates(
         ),
         "pairs",
     )
-    classes = components(linked.select("a", "b"))
     links = linked.groupBy("a").agg(F.sum("links").alias("links"))
-    found = sketches.select("key", "version", "node").join(
-        classes.join(links, F.col("node") == F.col("a")).select("node", "root", "links"), "node", "left"
-    ).join(texts.select("node", "copies"), "node", "left")
+    classes = components(linked.select("a", "b")).join(links, F.col("node") == F.col("a"))
+    known = texts.select("node", "copies").join(
+        classes.select("node", "root", "links"), "node", "left"
+    )
     # a text that no other is like still has its copies
-    found = saved(found.withColumn("root", F.coalesce("root", "node")), "classes")
-    names = found.where("root is not null").groupBy("root").agg(F.min("key").alias("class_id"))
-    return found.join(names, "root", "left").select(
-        F.col("key").alias(key),
-        "version",
-        F.coalesce("class_id", "key").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+    known = known.select(
+        "node",
+        F.coalesce("root", "node").alias("root"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    found = saved(shared.select("key", "version", "node").join(known, "node"), "classes")
+    names = found.groupBy("root").agg(F.min("key").alias("class_id"))
+    alone = sketches.where("node is null").select(
+        "key", "version", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links")
+    )
+    return (
+        found.join(names, "root")
+        .select("key", "version", "class_id", "n_links")
+        .union(alone)
+        .withColumnRenamed("key", key)
     )
 
 
@@ -275,7 +277,7 @@ def keep_one_of_each(docs: DataFrame, **options: object) -> DataFrame:
         .distinct()
     )
     joined = docs.join(
-        first, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version"))
+        first.hint("merge"), docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version"))
     )
     return joined.dropDuplicates(["_key", "_version"]).select(*(docs[c] for c in docs.columns))
 

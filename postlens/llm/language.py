@@ -82,17 +82,23 @@ def fit_language_model(
     landmarks: int = 128,
     ridge: float = 1e-3,
 ) -> LanguageModel:
-    """Learn from at most ``rows_per_language`` texts of each language.
+    """Learn from at most ``rows_per_language`` texts of each language, chosen at random.
 
-    Which texts are taken depends on a hash of the text alone. ``landmarks`` of
-    them span the kernel's space (the Nyström method). Rows with a null text or
-    language aren't used.
+    ``landmarks`` of them span the kernel's space (the Nyström method). Rows with
+    a null text or language aren't used.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows = labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang")).where(
+        "text is not null and lang is not null"
+    )
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))  # one row for each language
+    drawn = (
+        rows.join(F.broadcast(sizes), "lang")
+        .withColumn("draw", F.rand(7))
+        .where(F.col("draw") * F.col("n") < 2 * rows_per_language)
+    )
+    order = Window.partitionBy("lang").orderBy("draw")
     sample = (
-        labelled.select(labelled[text].alias("text"), labelled[lang].alias("lang"))
-        .where("text is not null and lang is not null")
-        .withColumn("turn", F.row_number().over(order))
+        drawn.withColumn("turn", F.row_number().over(order))
         .where(F.col("turn") <= rows_per_language)
         .orderBy("turn", "lang")
         .collect()

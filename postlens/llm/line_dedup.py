@@ -117,7 +117,7 @@ def remove_repeated_lines(
         .withColumnsRenamed({"key": "_key", "version": "_version"})
     )
     joined = docs.join(
-        removed,
+        removed.hint("merge"),  # it grows with the documents
         docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version")),
         "left",
     )

@@ -198,7 +198,7 @@ def keep_good_documents(docs: DataFrame, **rules: object) -> DataFrame:
         .dropDuplicates(["_key", "_version"])
     )
     joined = docs.join(
-        verdicts,
+        verdicts.hint("merge"),  # it grows with the documents
         docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version")),
     )
     cleaned = F.when(F.size("_lines") == 0, docs[text]).otherwise(

@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.arrays import Texts, group_hashes, mix, slices, window_hashes
+from postlens.llm.arrays import Texts, group_hashes, lists, mix, slices, window_hashes
 from postlens.llm.repeats import may_repeat, repeated_keys
 from postlens.llm.store import saved
 
@@ -63,7 +64,11 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFrame:
-    """Hash, document and first word of each window that may occur in another document."""
+    """Windows of each document that may occur in another one.
+
+    ``gone`` holds the first words of those that a smaller key of the same batch
+    has too; ``window`` and ``number`` hold the hashes and first words of the rest.
+    """
 
     def keys_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         words, rows = _words(texts)
@@ -74,6 +79,7 @@ def _shared_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFr
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, base = [], 0
             for part in slices(batch, "text"):
                 words, rows = _words(Texts(part.column("text")))
                 first, hashes = _keys(words, rows, window)
@@ -84,22 +90,39 @@ def _shared_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFr
                 held = alone[at + GAP] == alone[at]  # none of its keys is in one document only
                 windows, at = windows[held], at[held]
                 number = at - np.searchsorted(rows, rows[at])
-                where = pa.array(rows[at])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(windows.view(np.int64)),
-                        part.column("key").take(where),
-                        part.column("version").take(where),
-                        pa.array(number.astype(np.int32)),
-                    ],
-                    names=["window", "key", "version", "number"],
-                )
+                found.append((windows, rows[at] + base, number.astype(np.int32)))
+                base += len(part)
+            if not found:
+                continue
+            windows, rows, number = (np.concatenate(x) for x in zip(*found, strict=True))
+            # of a batch's equal windows, the smallest key stands for all, however many there are
+            rank = pc.rank(batch.column("key"), tiebreaker="dense").to_numpy()[rows]
+            order = np.lexsort((rank, windows))
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = np.diff(windows[order]) != 0
+            least = rank[order][new][np.cumsum(new) - 1]
+            gone = np.zeros(len(order), dtype=bool)
+            gone[order] = rank[order] > least
+            n = len(batch)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("key"),
+                    batch.column("version"),
+                    lists(number[gone], rows[gone], n, pa.int32()),
+                    lists(windows[~gone].view(np.int64), rows[~gone], n, pa.int64()),
+                    lists(number[~gone], rows[~gone], n, pa.int32()),
+                ],
+                names=["key", "version", "gone", "window", "number"],
+            )
 
     rows = docs.select(
         docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"), docs[text].alias("text")
     ).where("key is not null and text is not null")
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(find, f"window long, key {kind}, version long, number int")
+    found = rows.mapInArrow(
+        find, f"key {kind}, version long, gone array<int>, window array<long>, number array<int>"
+    )
+    return saved(found.where("size(gone) + size(window) > 0"), "windows")
 
 
 def remove_repeats(
@@ -117,25 +140,23 @@ def remove_repeats(
     as copies of each other. Rows without a key stay whole and make no other row
     lose words. Repeated rows get equal results; an empty table gives an empty one.
     """
-    windows = _shared_windows(docs, key, text, window)
-    first = (
-        windows.groupBy("window")
-        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
-        .where("first < last")
-        .select(F.col("window").alias("shared"), "first")
-    )
-    # stored, so that Spark can split the rows of a very common window in the join
-    first = saved(first, "substrings")
+    found = _shared_windows(docs, key, text, window)
+    # each batch has one row for a window at most, so common ones don't gather in a task
+    least = F.min("key").over(Window.partitionBy("window"))
     removed = (
-        windows.join(first, F.col("window") == F.col("shared"))
-        .where("key > first")
+        found.select("key", "version", F.inline(F.arrays_zip("window", "number")))
+        .withColumn("least", least)
+        .where("key > least")
+        .groupBy("key", "version")
+        .agg(F.collect_list("number").alias("numbers"))
+        .union(found.where("size(gone) > 0").select("key", "version", "gone"))
         .groupBy("key", "version")
-        .agg(F.collect_list("number").alias("_numbers"))
+        .agg(F.flatten(F.collect_list("numbers")).alias("_numbers"))
         .withColumnsRenamed({"key": "_key", "version": "_version"})
     )
     own = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     joined = docs.join(
-        removed,
+        removed.hint("merge"),  # it grows with the documents
         (docs[key] == F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version")),
         "left",
     ).select(*(docs[c] for c in own), "_numbers")
