@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
             return roots
         total = now
         near = (
-            both.join(roots, F.col("b") == F.col("node"))
+            both.join(roots.hint("merge"), F.col("b") == F.col("node"))
             .groupBy("a")
             .agg(F.min("root").alias("near"))
         )

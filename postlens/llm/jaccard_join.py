@@ -25,7 +25,7 @@ from postlens.llm.store import saved
 BANDS, BAND_ROWS = 64, 8
 #: MinHash values compared before each look at a pair's chances, and how often.
 STEP, STEPS = 32, 6
-BLOCK = 512
+BLOCK = 1024
 
 
 def _minhashes(shingles: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
@@ -215,7 +215,7 @@ def near_duplicates(
     lowest = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("other"))
     lowest = saved(lowest.where("b < other").select(F.col("band").alias("shared"), "b"), "bands")
     groups = components(
-        members.join(lowest, F.col("band") == F.col("shared")).select(F.col("node").alias("a"), "b")
+        members.join(lowest.hint("merge"), F.col("band") == F.col("shared")).select(F.col("node").alias("a"), "b")
     )
     blocks = groups.join(
         groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "root"
@@ -250,7 +250,7 @@ def near_duplicates(
         F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    found = saved(shared.select("key", "version", "node").join(known, "node"), "classes")
+    found = saved(shared.select("key", "version", "node").join(known.hint("merge"), "node"), "classes")
     names = found.groupBy("root").agg(F.min("key").alias("class_id"))
     alone = sketches.where("node is null").select(
         "key", "version", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links")

@@ -52,7 +52,7 @@ def line_chunks(texts: Texts, mean_lines: int, rolling: int = 2) -> Chunks:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, mean_lines: int = 4, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, *, mean_lines: int = 3, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep only the first of all equal chunks of lines.
 

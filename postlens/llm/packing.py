@@ -92,21 +92,39 @@ def _fillings(sizes: list[int], left: dict[int, int], room: int, most: int) -> l
     return sorted(found, key=lambda f: room - sum(f))
 
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
+    """Place pieces from the longest to the shortest, each where the least room is left."""
+    rooms: dict[int, list[tuple[dict[int, int], int]]] = {capacity: []}
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            room = min((r for r, bins in rooms.items() if r >= size and bins), default=capacity)
+            held, bins = rooms[room].pop() if rooms[room] else ({}, left)
+            each = min(room // size, left)
+            used = min(bins, left // each)
+            rooms.setdefault(room - each * size, []).append(({**held, size: each}, used))
+            left -= each * used
+            if held and bins > used:
+                rooms[room].append((held, bins - used))
+    return [(tuple(held.items()), bins) for room in rooms.values() for held, bins in room]
+
+
 def complete_bins(
-    counts: dict[int, int], capacity: int, *, steps: int = 2000, retries: int = 200
+    counts: dict[int, int], capacity: int, *, steps: int = 500, retries: int = 5
 ) -> list[Filling]:
     """Fill bins of ``capacity`` with ``counts[length]`` pieces of each length.
 
-    Bin completion: take the largest length left, enumerate the undominated
-    fillings around it, and use the best as often as the counts allow. If the
-    waste so far rules out fewer bins than the best solution known, go back to
-    another filling of an earlier bin, at most ``retries`` times. Every piece is
+    Bin completion: the best-fit solution is the first to beat. Take the largest
+    length left, enumerate the undominated fillings around it, and use the best
+    as often as the counts allow. If the waste so far rules out fewer bins than
+    the best solution known, go back to another filling of an earlier bin, at
+    most ``retries`` times. Every piece is
     placed whatever the limits are; they only bound the search for fewer bins.
     """
     total = sum(size * n for size, n in counts.items())
     least = -(-total // capacity)
-    best: list[Filling] | None = None
-    best_bins = sum(counts.values()) + 1
+    best = best_fit(counts, capacity)
+    best_bins = sum(times for _, times in best)
     order = sorted((s for s, n in counts.items() if n), reverse=True)
     stack: list[tuple[dict[int, int], list[Filling], int, int]] = [
         ({s: counts[s] for s in order}, [], 0, 0)
@@ -141,7 +159,7 @@ def complete_bins(
             if bins < best_bins:
                 best, best_bins = plan, bins
         retries -= 1
-    return best or []
+    return best
 
 
 def _places(plan: list[Filling]) -> dict[str, np.ndarray]:
