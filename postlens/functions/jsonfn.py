@@ -13,13 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Follows the text inside the array that ``parse`` builds; no real text ends with it.
+END_MARK = "end-of-text-7d1f"
+
 
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text; SQL NULL when the text is not valid JSON.
 
     The JSON text ``null`` parses to a variant null, which is not SQL NULL.
+    Spark's parser stops after the first value, so the text is parsed as the
+    first of two array elements: anything after it breaks the array or moves the
+    second. The array of one lets the text be parsed once for both tests.
     """
-    return F.try_parse_json(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.transform(
+        F.array(pair),
+        lambda v: F.when(
+            F.try_variant_get(v, "$[1]", "string") == END_MARK, F.try_variant_get(v, "$[0]", "variant")
+        ),
+    )[0]
 
 
 def as_object(value: Column, fields: list[str]) -> Column:

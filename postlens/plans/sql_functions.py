@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.jsonfn import END_MARK
 from postlens.operators.params import ParameterTableTooLarge, TopicAliases
 from postlens.operators.stored import ERROR_MARKER, STOP_TOKENS
 from postlens.sources.tables import read_table
@@ -75,6 +76,15 @@ def string_at_sql(value: str, path: str) -> str:
     return f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN cast({v} AS STRING) END"
 
 
+def parse_sql(text: str) -> str:
+    """SQL for ``jsonfn.parse``: the variant of a text that is JSON as a whole."""
+    pair = f"""try_parse_json(concat('[', {text}, ',"{END_MARK}"]'))"""
+    return (
+        f"transform(array({pair}), v -> CASE WHEN try_variant_get(v, '$[1]', 'string') = '{END_MARK}' "
+        "THEN try_variant_get(v, '$[0]', 'variant') END)[0]"
+    )
+
+
 STATE_SQL = (
     "regexp_replace(substr({name}, instr({name}, ',') + 1),"
     " '^[\\\\s\\\\p{{Z}}\\\\x{{FEFF}}]+|[\\\\s\\\\p{{Z}}\\\\x{{FEFF}}]+$', '')"
@@ -98,7 +108,7 @@ def register_functions(spark: SparkSession, aliases: TopicAliases) -> None:
     marker = _quote(ERROR_MARKER)
     defs = [
         f"""walkable_tokens(syntax STRING) RETURNS {_TOKENS_TYPE}
-RETURN walkable_token_variants(try_variant_get(try_parse_json(syntax), '$', '{_TOKEN_VARIANTS}'))""",
+RETURN walkable_token_variants(try_variant_get({parse_sql('syntax')}, '$', '{_TOKEN_VARIANTS}'))""",
         f"""token_topic(toks {_TOKENS_TYPE}) RETURNS STRING
 RETURN {topic_sql(aliases, 'toks')}""",
         f"""token_rows_of(toks {_TOKENS_TYPE}, topic STRING)
@@ -106,7 +116,7 @@ RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
 RETURN transform(filter(toks, x -> NOT x.content IN ({stop})),
                  x -> named_struct('topic', topic, 'type', x.partOfSpeech, 'content', lower(x.content)))""",
         f"""usable_tokens(tweet_object STRING, toks {_TOKENS_TYPE}) RETURNS {_TOKENS_TYPE}
-RETURN CASE WHEN NOT contains(tweet_object, {marker}) AND try_parse_json(tweet_object) IS NOT NULL
+RETURN CASE WHEN NOT contains(tweet_object, {marker}) AND {parse_sql('tweet_object')} IS NOT NULL
             THEN toks END""",
         f"""token_rows_with_topic(toks {_TOKENS_TYPE})
 RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
@@ -121,9 +131,9 @@ RETURN CASE WHEN toks IS NOT NULL AND {string_at_sql('post', '$.place.place_type
             THEN array(named_struct(
               'place', {STATE_SQL.format(name=string_at_sql('post', '$.place.full_name'))},
               'topic', token_topic(toks), 'polarity', polarity, 'magnitude', magnitude)) END""",
-        """extract_sentiment(tweet_object STRING, polarity DOUBLE, magnitude DOUBLE, syntax STRING)
+        f"""extract_sentiment(tweet_object STRING, polarity DOUBLE, magnitude DOUBLE, syntax STRING)
 RETURNS ARRAY<STRUCT<place: STRING, topic: STRING, polarity: DOUBLE, magnitude: DOUBLE>>
-RETURN sentiment_row_of(try_parse_json(tweet_object),
+RETURN sentiment_row_of({parse_sql('tweet_object')},
                         usable_tokens(tweet_object, walkable_tokens(syntax)), polarity, magnitude)""",
     ]
     arr_type = f"ARRAY<STRUCT<partOfSpeech: VARIANT, content: VARIANT>>"

@@ -45,6 +45,9 @@ def append_table(
     """Append ``df`` (cast to ``schema``) to the table at ``path``, creating it if needed."""
     ensure_table(spark, path, schema, partition_by, name)
     out = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if partition_by:
+        # few files for each partition; a very large one is still split over tasks
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)

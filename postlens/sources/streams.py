@@ -38,8 +38,13 @@ def read_stream(
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a named table kept as ``<folder>/<name>.parquet``."""
-    return read_stream(spark, folder, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    """Stream a named table kept as ``<folder>/<name>.parquet``, a file or a folder of files.
+
+    The path is a pattern that fits this name alone: the file source takes a
+    plain path for a folder, and a pattern for either.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    return read_stream(spark, path, SCHEMAS[name], None, max_files_per_trigger)
 
 
 def stream_landing(
