@@ -116,5 +116,20 @@ def as_messages(admitted_lines: DataFrame) -> DataFrame:
     )
 
 
+def with_envelope(messages: DataFrame) -> DataFrame:
+    """Add what a message topic needs: ``message_id``, ``attributes`` and ``publish_time``.
+
+    The enrichment takes a post's event time from ``attributes``. A line that
+    arrives again at the same moment has the same id, as a redelivered message.
+    """
+    arrival = F.coalesce(F.unix_micros("received_at").cast("string"), F.lit(""))
+    return messages.select(
+        F.sha2(F.concat_ws("\n", arrival, F.col("data")), 256).alias("message_id"),
+        "*",
+        F.create_map(F.lit("created_at"), F.col("created_at_attr")).alias("attributes"),
+        F.col("received_at").alias("publish_time"),
+    )
+
+
 def event_time(created_at: Column) -> Column:
     return parse_event_time(created_at)

@@ -76,10 +76,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry text to parse and annotate.
-TEXT_TABLES = frozenset({"feed_records", "post_messages", "enriched_posts"})
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core before heavy per-row work.
 
@@ -94,11 +90,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Read one named table from ``folder`` with its fixed schema.
 
-    Text tables are spread over the cores (see ``spread``); parameter tables
-    are read as they are.
+    Ask for ``spread_rows`` only for a small table kept as a single file, whose
+    text takes long to parse: it may shuffle the whole table (see ``spread``).
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if name in TEXT_TABLES else df
+    return spread(df) if spread_rows else df

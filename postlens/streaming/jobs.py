@@ -32,7 +32,8 @@ def collector(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) ->
         F.count_if(F.col("is_admitted")).alias("n_admitted"),
         F.count_if(~F.col("is_object")).alias("n_invalid"),
     )
-    return append_files(admission.as_messages(lines.filter(F.col("is_admitted"))), out, checkpoint)
+    messages = admission.as_messages(lines.filter(F.col("is_admitted")))
+    return append_files(admission.with_envelope(messages), out, checkpoint)
 
 
 def ingest_totals(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) -> DataStreamWriter:

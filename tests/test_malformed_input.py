@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from postlens.functions import jsonfn
 from postlens.functions.timefn import parse_event_time
-from postlens.operators.params import Lexicon
+from postlens.operators.params import Lexicon, TrackTerms
 from postlens.plans import stream_jobs
-from postlens.sources.streams import append_files, stream_table
+from postlens.sources.streams import append_files, stream_landing, stream_table
 from postlens.sources.tables import read_table
+from postlens.streaming import jobs
 from postlens.streaming.runtime import run_available
 from tests.compare import spark_rows
 
@@ -64,3 +65,19 @@ def test_streams_read_tables_of_one_or_several_files(spark, sf001, scratch):
             stream = stream_table(spark, folder, name)
             run_available(append_files(stream, f"{out}/rows", f"{out}/checkpoint"))
             assert spark_rows(spark.read.schema(table.schema).parquet(f"{out}/rows")) == spark_rows(table)
+
+
+def test_collected_posts_keep_their_time_when_enriched(spark, scratch):
+    post = (
+        '{"created_at":"Tue Oct 13 01:02:03 +0000 2026","id_str":"1","text":"good night",'
+        '"place":{"country_code":"US","place_type":"city","full_name":"Austin, TX"}}'
+    )
+    feed = spark.createDataFrame([(post,)], "value string").withColumn("received_at", F.current_timestamp())
+    feed.select("value", "received_at").write.parquet(os.path.join(scratch, "feed_records.parquet"))
+    messages, out = os.path.join(scratch, "messages"), os.path.join(scratch, "out")
+    lines = stream_table(spark, scratch, "feed_records")
+    run_available(jobs.collector(lines, TrackTerms(["night"]), messages, os.path.join(scratch, "cp")))
+    topic = stream_landing(spark, messages, "post_messages")
+    stream_jobs.run_enrichment(spark, topic, Lexicon({"good": "ADJ"}, {"good": 2}), out)
+    row = stream_jobs.read_typed(spark, f"{out}/table").select(F.col("event_time").cast("string"), "id").first()
+    assert tuple(row) == ("2026-10-13 01:02:03", "1")

@@ -118,7 +118,7 @@ def test_collector_publishes_admitted_lines_and_counts(spark, sf001, scratch):
     from postlens.operators import admission
 
     want = admission.as_messages(admission.admitted(feed, terms))
-    assert spark_rows(spark.read.parquet(f"{out}/m")) == spark_rows(want)
+    assert spark_rows(spark.read.parquet(f"{out}/m").select(want.columns)) == spark_rows(want)
     from postlens.sources.streams import read_latest
     from pyspark.sql import types as T
 
