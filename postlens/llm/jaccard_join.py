@@ -172,7 +172,8 @@ def near_duplicates(
 
     def band_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         bands, rows = _bands(*shingle_sets(texts, size))
-        return bands.ravel(), np.repeat(rows, BANDS)
+        # each band has two keys: one alone would let a few percent of all bands through by chance
+        return np.concatenate([bands.ravel(), mix(bands.ravel())]), np.tile(np.repeat(rows, BANDS), 2)
 
     table = repeated_keys(docs, text, band_keys)
 
@@ -181,7 +182,7 @@ def near_duplicates(
             for part in slices(batch, "text"):
                 grams, rows = shingle_sets(Texts(part.column("text")), size)
                 bands, where = _bands(grams, rows)
-                shared = may_repeat(table.value, bands)
+                shared = may_repeat(table.value, bands) & may_repeat(table.value, mix(bands))
                 known = np.zeros(len(part), dtype=bool)
                 known[where[shared.any(axis=1)]] = True
                 begin = np.flatnonzero(np.diff(rows, prepend=-1))
