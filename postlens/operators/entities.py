@@ -1,7 +1,7 @@
 """Gazetteer entities in token sequences.
 
-A mention is a run of consecutive tokens whose lower-cased contents, joined by
-single spaces, equal a gazetteer alias.  A run lying inside a longer matching
+A mention is a run of consecutive tokens whose lower-cased contents equal those of
+a gazetteer alias, which is split by the same rule (``st. louis`` is ``st . louis``).  A run lying inside a longer matching
 run is discarded; every remaining run is one mention of its alias's entity.
 
 Tokens become rows (document, position, word).  The runs starting at a
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import lower_all, tokens
-from postlens.operators.params import Gazetteer, in_set
+from postlens.operators.params import Gazetteer, alias_words, in_set
 
 
 def alias_lengths(gaz: Gazetteer) -> list[int]:
@@ -72,6 +72,8 @@ def mention_rows(
     Only the matched aliases meet the gazetteer table, a small parameter table
     that Spark broadcasts when its scan is small.
     """
-    runs = matched_runs(docs, gaz, key, text).select(key, "alias")
-    g = gazetteer.select("alias", "name", "type", "metadata")
-    return runs.join(g, "alias", "inner")
+    runs = matched_runs(docs, gaz, key, text).select(key, "s", "alias")
+    g = gazetteer.select(alias_words(F.col("alias")).alias("alias"), "name", "type", "metadata")
+    # aliases that differ only in spacing have the same tokens, and make one mention
+    found = runs.join(g, "alias", "inner").dropDuplicates([key, "s", "alias", "name"])
+    return found.select("alias", key, "name", "type", "metadata")

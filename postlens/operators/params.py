@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import lower_all, words
+from postlens.functions.text import lower_all, tokens, words
 from postlens.operators.lookup import labels_by_text
 
 # Largest parameter table compiled into expressions.  A few hundred thousand
@@ -270,6 +270,11 @@ class Lexicon:
             )
 
 
+def alias_words(alias: Column) -> Column:
+    """An alias split into tokens as texts are: lower-cased and joined by single spaces."""
+    return F.array_join(lower_all(tokens(alias)), " ")
+
+
 @dataclass(frozen=True)
 class Gazetteer:
     """Entity aliases (lower-case tokens joined by single spaces).
@@ -285,11 +290,11 @@ class Gazetteer:
 
     @classmethod
     def from_table(cls, df: DataFrame, limit: int = DEFAULT_PARAM_LIMIT):
-        names = df.select("alias").filter(F.col("alias").isNotNull())
+        names = df.select(alias_words(F.col("alias")).alias("alias")).filter("alias <> ''").distinct()
         rows = _fetch_or_none(names, limit)
         if rows is None:
             n = F.size(F.split(F.col("alias"), " ")).alias("n")
-            lengths = bounded_rows(names.select(n).distinct(), limit, "alias lengths")
+            lengths = bounded_rows(names.select(n).distinct(), what="alias lengths")
             return cls(frozenset(), tuple(sorted(r["n"] for r in lengths)), names)
         aliases = frozenset(r["alias"] for r in rows)
         return cls(aliases, tuple(sorted({len(a.split(" ")) for a in aliases})))

@@ -1,59 +1,38 @@
-"""Bounded-memory frequency sketches.
+"""Frequent values of a column in bounded memory.
 
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per
-partition (Arrow batches are folded in one at a time, so a task holds at most
-one batch plus ``k`` counters), then merges the partition summaries by adding
-counters and subtracting the ``(k+1)``-th largest sum.  Merged summaries keep
-the Misra-Gries guarantee (Agarwal et al., "Mergeable summaries", PODS 2012):
-every estimate is at most the true count and at least the true count minus
-``T / (k + 1)`` for ``T`` input rows.  Only the summaries - at most ``k``
-rows per partition - are shuffled, so a single very frequent item costs no
-more than any other.
+Values are dealt into buckets by hash, and each bucket keeps a summary of its
+most frequent values. Summaries are made before the shuffle and merged after it,
+so a single very frequent value costs no more than any other.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BUCKETS = 64
 
-def _summarise(k: int):
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["item"].value_counts()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {"item": summary.index.astype(object), "count": summary.to_numpy(dtype="int64")}
-        )
 
-    return run
-
-
-def heavy_hitters(items: DataFrame, k: int = 1000, top: int = 20) -> DataFrame:
+def heavy_hitters(items: DataFrame, top: int = 20, tracked: int = 4096) -> DataFrame:
     """The ``top`` most frequent values of the single column ``item``, estimated.
 
-    Returns ``item, est_count``, at most ``top`` rows ranked by estimate then
-    item.  The estimate error is at most ``T / (k + 1)``.
+    Returns ``item, est_count``, ranked by estimate, then item; NULLs don't
+    count. Counts are exact while a bucket has no more than ``tracked`` values,
+    and off by less than 4 / ``tracked`` of all rows otherwise. If all values are
+    about as rare, a summary names none of them; the smallest value of each bucket
+    then fills the result, with an estimate of 0 that lies within this bound.
     """
-    if top > k:
-        raise ValueError("top must not exceed the number of counters k")
-    summaries = items.select(F.col("item").cast("string")).filter(F.col("item").isNotNull())
-    per_task = summaries.mapInPandas(_summarise(k), "item string, count long")
-    merged = per_task.groupBy("item").agg(F.sum("count").alias("count"))
-    # Only the k+1 largest sums matter: the (k+1)-th is subtracted from all.
-    head = merged.orderBy(F.col("count").desc(), F.col("item")).limit(k + 1)
-    w = Window.orderBy(F.col("count").desc(), F.col("item")).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    cut = F.when(F.count(F.lit(1)).over(w) > k, F.min("count").over(w)).otherwise(F.lit(0))
-    est = head.withColumn("est_count", (F.col("count") - cut).cast("long")).filter(
-        F.col("est_count") > 0
+    summary = F.expr(f"approx_top_k(item, {int(top)}, {int(tracked)})")
+    buckets = (
+        items.filter(F.col("item").isNotNull())
+        .groupBy(F.pmod(F.xxhash64("item"), F.lit(BUCKETS)).alias("bucket"))
+        .agg(summary.alias("top"), F.min("item").alias("any"))
     )
-    return est.orderBy(F.col("est_count").desc(), F.col("item")).limit(top).select(
-        "item", "est_count"
+    rest = F.array(F.struct(F.col("any").alias("item"), F.lit(0).cast("long").alias("count")))
+    found = buckets.select(F.inline(F.concat("top", rest)))
+    return (
+        found.groupBy("item")
+        .agg(F.max("count").alias("est_count"))
+        .orderBy(F.desc("est_count"), "item")
+        .limit(top)
     )

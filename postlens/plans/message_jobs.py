@@ -8,12 +8,12 @@ dead-letter list keep one row per delivered row, as the enricher sees them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import lower_all, state_of_place, tokens
 from postlens.functions.timefn import parse_event_time
-from postlens.operators import annotate, enrich, entities
+from postlens.operators import annotate, enrich, entities, stored
 from postlens.operators.params import Gazetteer, Lexicon, TopicAliases
 from postlens.operators.rows import keep
 from postlens.sources.sinks import write_quarantine
@@ -129,6 +129,16 @@ def token_details(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- entities
 
 
+def label_texts(docs: DataFrame, aliases: TopicAliases, lowered: Column) -> DataFrame:
+    """Add the topic of each text, whose lower-cased tokens are ``lowered``.
+
+    Alias tables too large to compile are joined by the text instead.
+    """
+    if aliases.compiled:
+        return docs.withColumn("topic", aliases.topic_of(lowered))
+    return aliases.label(docs, "text", lambda t: lower_all(tokens(t)))
+
+
 def _mention_rows(spark: SparkSession, folder: str, with_topic: bool = False) -> DataFrame:
     gaz_df = read_table(spark, folder, "gazetteer")
     gaz = Gazetteer.from_table(gaz_df)
@@ -212,6 +222,29 @@ def entity_mentions_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     return m.groupBy("topic", "name").agg(F.count_distinct("message_id").alias("n_messages"))
 
 
+def first_mention_lag(
+    spark: SparkSession, folder: str, since: str = "2026-10-06 01:00:00+00:00"
+) -> DataFrame:
+    """For each entity, its first mention from ``since`` on and the whole seconds until then.
+
+    ``since`` is the hour of the first debate night. Both are NULL for an entity
+    that no message mentions. Messages are grouped by id and event time, so copies
+    of a message count once and every later step keeps this partitioning.
+    """
+    start = F.lit(since).cast("timestamp")
+    posts = annotate.message_post(_messages(spark, folder).select("message_id", "data", "attributes"))
+    time = parse_event_time(enrich.created_at_attribute(F.col("attributes")))
+    timed = posts.select("message_id", "post_ok", "text", time.alias("event_time"))
+    timed = keep(timed, F.col("post_ok") & F.col("text").isNotNull() & (F.col("event_time") >= start))
+    docs = timed.groupBy(F.struct("message_id", "event_time").alias("doc")).agg(F.first("text").alias("text"))
+    gaz_df = read_table(spark, folder, "gazetteer")
+    found = entities.mention_rows(docs, gaz_df, Gazetteer.from_table(gaz_df), key="doc")
+    first = found.groupBy("name").agg(F.min("doc.event_time").alias("first_mention"))
+    lag = F.floor((F.unix_micros("first_mention") - F.unix_micros(start)) / 1_000_000)
+    names = gaz_df.select("name").distinct()
+    return names.join(first, "name", "left").select("name", "first_mention", lag.cast("long").alias("lag_seconds"))
+
+
 # ---------------------------------------------------------------- enrichment
 
 
@@ -239,7 +272,7 @@ def messages_to_state_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         & (F.col("place.place_type") == F.lit("city"))
         & F.col("place.full_name").isNotNull(),
     )
-    df = aliases.label(annotate.annotate_text(df, lex, "text"), "text", lambda t: lower_all(tokens(t)))
+    df = label_texts(annotate.annotate_text(df, lex, "text"), aliases, stored.token_contents(F.col("tokens")))
     return df.groupBy(state_of_place(F.col("place.full_name")).alias("state"), "topic").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("polarity").alias("avg_polarity"),
@@ -336,15 +369,21 @@ FROM (SELECT *,
 )
 
 MENTIONS_CTE = r""",
+gaz AS (
+  SELECT array_to_string(list_transform(regexp_extract_all(alias,
+           '&amp|[\p{L}\p{M}\p{N}_]+|[^\p{Z}\p{C}]'), lambda x: lower(x)), ' ') AS alias,
+         name, any_value(type) AS type, any_value(metadata) AS metadata
+  FROM gazetteer GROUP BY 1, 2
+),
 runs AS (
   SELECT m.message_id, s.i AS s, n.l AS l,
          array_to_string(list_slice(m.lw, s.i, s.i + n.l - 1), ' ') AS alias
   FROM (SELECT message_id, list_transform(regexp_extract_all(text,
           '&amp|[\p{L}\p{M}\p{N}_]+|[^\p{Z}\p{C}]'), lambda x: lower(x)) AS lw FROM docs) m,
-       (SELECT DISTINCT len(string_split(alias, ' ')) AS l FROM gazetteer) n,
+       (SELECT DISTINCT len(string_split(alias, ' ')) AS l FROM gaz) n,
        LATERAL (SELECT unnest(generate_series(1, len(m.lw) - n.l + 1)) AS i) s
 ),
-hits AS (SELECT r.*, g.name, g.type, g.metadata FROM runs r JOIN gazetteer g ON g.alias = r.alias),
+hits AS (SELECT r.*, g.name, g.type, g.metadata FROM runs r JOIN gaz g ON g.alias = r.alias),
 kept AS (
   SELECT h.* FROM hits h
   WHERE NOT EXISTS (SELECT 1 FROM hits o WHERE o.message_id = h.message_id AND o.l > h.l
@@ -468,13 +507,14 @@ def negation_share_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     lex = _lexicon(spark, folder)
     aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
     docs = annotate.messages_with_text(_messages(spark, folder))
-    lw = lower_all(tokens(F.col("text")))
-    base = F.transform(lw, lambda x: lex.weight_of(x))
-    signed = annotate.token_weights(lw, lex, base)
-    pairs = F.arrays_zip(base.alias("b"), signed.alias("s"))
-    per_doc = aliases.label(docs, "text", lambda t: lower_all(tokens(t))).select(
+    # each step is a column that the next one reads, so a text is split once
+    docs = docs.withColumn("words", tokens(F.col("text"))).withColumn("words", lower_all(F.col("words")))
+    docs = docs.withColumn("base", F.transform("words", lambda x: lex.weight_of(x)))
+    docs = docs.withColumn("signed", annotate.token_weights(F.col("words"), lex, F.col("base")))
+    pairs = F.arrays_zip(F.col("base").alias("b"), F.col("signed").alias("s"))
+    per_doc = label_texts(docs, aliases, F.col("words")).select(
         "topic",
-        F.size(F.filter(base, lambda w: w != 0)).alias("weighted"),
+        F.size(F.filter("base", lambda w: w != 0)).alias("weighted"),
         F.size(F.filter(pairs, lambda p: (p["b"] != 0) & (p["s"] != p["b"]))).alias("flipped"),
     )
     out = per_doc.groupBy("topic").agg(
@@ -503,3 +543,18 @@ LEFT JOIN (SELECT message_id, count_if(weight <> 0) AS weighted, count_if(weight
 GROUP BY d.topic
 """
 )
+
+
+FIRST_MENTION_LAG_SQL = _msg_sql(
+    MENTIONS_CTE
+    + r"""
+SELECT n.name, min(x.event_time) AS first_mention,
+       CAST(floor(epoch(min(x.event_time)) - epoch(TIMESTAMP '2026-10-06 01:00:00')) AS BIGINT) AS lag_seconds
+FROM (SELECT DISTINCT name FROM gazetteer) n
+LEFT JOIN (SELECT k.name, e.event_time FROM kept k JOIN ("""
+    + MESSAGE_EVENT_TIME_SQL
+    + r""") e ON e.message_id = k.message_id
+           WHERE e.event_time >= TIMESTAMP '2026-10-06 01:00:00') x ON x.name = n.name
+GROUP BY n.name
+"""
+)

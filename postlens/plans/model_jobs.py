@@ -67,7 +67,8 @@ def with_features(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFr
     """Add ``pol_features`` and ``mag_features`` vectors computed from a text."""
     scored = annotate.annotate_text(df, lex, text_col).withColumnRenamed("polarity", "lex_polarity")
     scored = scored.withColumnRenamed("magnitude", "lex_magnitude")
-    lw = lower_all(tokens(F.col(text_col)))
+    scored = scored.withColumn("_lw", stored.token_contents(F.col("tokens")))
+    lw = F.col("_lw")
     scored = scored.select(
         "*",
         negation_tagged(lw, lex).alias("_words"),
@@ -77,7 +78,7 @@ def with_features(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFr
     bow = HashingTF(inputCol="_words", outputCol="_bow", numFeatures=NUM_FEATURES).transform(scored)
     pol = VectorAssembler(inputCols=["_bow", "lex_polarity", "lex_magnitude"], outputCol="pol_features")
     mag = VectorAssembler(inputCols=["lex_polarity", "lex_magnitude", "_n", "_nw"], outputCol="mag_features")
-    return mag.transform(pol.transform(bow)).drop("_words", "_bow", "_n", "_nw")
+    return mag.transform(pol.transform(bow)).drop("_lw", "_words", "_bow", "_n", "_nw")
 
 
 def training_rows(enriched: DataFrame) -> DataFrame:
@@ -112,6 +113,16 @@ def train_sentiment(enriched: DataFrame, lex: Lexicon, iters: int = 100):
     return pol, mag
 
 
+def known_scores(enriched: DataFrame) -> DataFrame:
+    """``known_text, known_polarity, known_magnitude``: mean stored scores of each text."""
+    rows = stored.usable_rows(enriched).select(
+        jsonfn.string_at(F.col("post"), "$.text").alias("known_text"), "polarity", "magnitude"
+    )
+    return rows.filter(F.col("known_text").isNotNull() & F.col("polarity").isNotNull()).groupBy("known_text").agg(
+        F.avg("polarity").alias("known_polarity"), F.avg("magnitude").alias("known_magnitude")
+    )
+
+
 def train_tagger(enriched: DataFrame) -> DataFrame:
     """``word, tag``: each lower-cased word's most frequent stored tag (ties by tag)."""
     toks = stored.token_rows(stored.usable_rows(enriched), with_topic_col=False).filter(
@@ -123,11 +134,20 @@ def train_tagger(enriched: DataFrame) -> DataFrame:
     )
 
 
-def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame) -> DataFrame:
-    """Model polarity, magnitude and tokens per distinct message with text."""
+def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame, known: DataFrame) -> DataFrame:
+    """Model polarity, magnitude and tokens per distinct message with text.
+
+    Texts that the service has scored keep its mean scores (``known``); the
+    regressions score all others.
+    """
     docs = annotate.messages_with_text(messages)
     feats = with_features(docs, lex)
-    scored = mag.transform(pol.transform(feats))
+    scored = mag.transform(pol.transform(feats)).select("message_id", "text", "polarity", "magnitude")
+    scored = (
+        scored.join(known, scored["text"] == known["known_text"], "left")
+        .withColumn("polarity", F.coalesce("known_polarity", "polarity"))
+        .withColumn("magnitude", F.coalesce("known_magnitude", "magnitude"))
+    )
     sentiment = scored.select(
         "message_id",
         F.least(F.greatest(F.col("polarity"), F.lit(-1.0)), F.lit(1.0)).alias("polarity"),
@@ -164,4 +184,5 @@ def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     pol, mag = train_sentiment(enriched, lex)
     tagger = train_tagger(enriched)
-    return score(read_table(spark, folder, "post_messages"), lex, pol, mag, tagger)
+    known = known_scores(enriched)
+    return score(read_table(spark, folder, "post_messages"), lex, pol, mag, tagger, known)

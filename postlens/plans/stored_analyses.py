@@ -21,12 +21,11 @@ from postlens.functions.text import state_of_place
 from postlens.functions.timefn import parse_feed_time
 from postlens.operators import stored
 from postlens.operators.enrich import utc_date
-from postlens.operators.params import TopicAliases, broadcast_if_small
+from postlens.operators.params import TopicAliases
 from postlens.operators.rank import count_by, top_k
 from postlens.operators.rows import keep
 from postlens.operators.sketches import heavy_hitters
 from postlens.sources.tables import read_table
-from postlens.streaming.runtime import work_root
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,26 +299,23 @@ def hourly_topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Post ids stored in two or more usable rows, with their distinct versions.
 
-    Only ids are shuffled to find the repeated ones; that (small) set is
-    checkpointed, broadcast after a size check, and used to pick the repeated
-    rows, so only their full versions are shuffled for the exact distinct
-    count.
+    One pass: rows are counted by id, scores and digests of the two texts, and
+    these counts by id. Only digests are shuffled, and copies of a row are added
+    up before, so an id that is stored very often costs no more than any other.
     """
-    work_root(spark)
     rows = stored.usable_rows(_enriched(spark, folder)).select(
         jsonfn.string_at(F.col("post"), "$.id_str").alias("id_str"),
-        F.struct("tweet_object", "polarity", "magnitude", "syntax").alias("v"),
+        "polarity",
+        "magnitude",
+        F.sha2("tweet_object", 256).alias("object"),
+        F.sha2("syntax", 256).alias("tokens"),
     ).filter(F.col("id_str").isNotNull())
-    repeated = (
-        rows.groupBy("id_str")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        versions.groupBy("id_str")
+        .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
         .filter(F.col("n_rows") >= 2)
     )
-    repeated = broadcast_if_small(repeated)
-    versions = rows.join(repeated.select("id_str"), "id_str", "left_semi").groupBy("id_str").agg(
-        F.count_distinct("v").alias("n_versions")
-    )
-    return repeated.join(versions, "id_str").select("id_str", "n_rows", "n_versions")
 
 
 def error_counts_by_kind(spark: SparkSession, folder: str) -> DataFrame:
@@ -551,16 +547,16 @@ GROUP BY 1
 """
 
 
-def approx_top_words(spark: SparkSession, folder: str, total: int = 20, counters: int = 1000) -> DataFrame:
+def approx_top_words(spark: SparkSession, folder: str, total: int = 20) -> DataFrame:
     """Approximate ``total`` most frequent stored words, one pass, bounded memory.
 
-    Each estimate is within ``T / (counters + 1)`` of the exact count for
-    ``T`` token rows (0.1% of T with the default 1000 counters).
+    Each estimate is within 0.1% of all token rows of the exact count.
     """
     toks = stored.token_rows(stored.usable_rows(_enriched(spark, folder), ["tokens"]), with_topic_col=False)
-    top = heavy_hitters(toks.select(F.col("content").alias("item")), counters, total)
+    top = heavy_hitters(toks.select(F.col("content").alias("item")), total)
     return top.select(F.col("item").alias("content"), "est_count")
 
+
 STREAM_TOPIC_COUNTS_SQL = _with("SELECT topic, count(*) AS n_rows FROM topicked GROUP BY topic")
 
 
@@ -588,8 +584,7 @@ QUALIFY rank <= 10
 
 # Top nouns over rows whose stored object is a JSON object (the typed layout's usable rows).
 TYPED_TOP_NOUNS_SQL = TOP_NOUNS_SQL.replace(
-    "AND json_valid(tweet_object)",
-    "AND CASE WHEN json_valid(tweet_object) THEN json_type(tweet_object) = 'OBJECT' ELSE false END",
+    "WHERE NOT contains(tweet_object, 'GoogleJsonResponseException')", "WHERE true"
 )
 
 

@@ -58,15 +58,16 @@ def enrich_messages_flat(spark: SparkSession, folder: str) -> DataFrame:
 def typed_from_flat(flat: DataFrame) -> DataFrame:
     """Typed rows of a flat enriched table, one per row, repeats kept.
 
-    A row fails when ``tweet_object`` is not a JSON object: ``error_kind`` is
-    ``service`` when it carries the service exception marker, else ``other``,
-    and the text moves to ``error_message``.
+    A row fails when ``tweet_object`` is not JSON: ``error_kind`` is ``service``
+    when it carries the service exception marker, else ``other``, and the text
+    moves to ``error_message``. The JSON text ``null`` is no failure, nor is a
+    post that quotes the marker.
     """
     post = jsonfn.parse(F.col("tweet_object"))
-    df = flat.withColumn("_v", post).withColumn("_ok", jsonfn.is_object(F.col("_v")))
+    df = flat.withColumn("_v", post)
     v = F.col("_v")
     event_time = parse_feed_time(jsonfn.string_at(v, "$.created_at"))
-    failed = ~F.col("_ok")
+    failed = v.isNull()
     kind = F.when(
         failed,
         F.when(F.col("tweet_object").contains(stored.ERROR_MARKER), F.lit("service")).otherwise(

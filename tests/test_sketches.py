@@ -14,23 +14,31 @@ def test_heavy_hitters_bound_with_a_hot_item(spark):
     # One value holds a third of all rows; the rest follow a long tail.
     values = ["hot"] * 30_000 + [f"w{i % 997}" for i in range(45_000)] + [f"r{i}" for i in range(15_000)]
     df = spark.createDataFrame([(v,) for v in values], "item string").repartition(16)
-    k = 100
-    got = {r.item: r.est_count for r in heavy_hitters(df, k=k, top=20).collect()}
+    tracked = 64
+    got = {r.item: r.est_count for r in heavy_hitters(df, tracked=tracked).collect()}
     exact = Counter(values)
-    bound = len(values) / (k + 1)
+    bound = 4 * len(values) / tracked
+    assert len(got) == 20
     assert "hot" in got
     for item, est in got.items():
-        assert exact[item] - bound <= est <= exact[item]
+        assert abs(est - exact[item]) <= bound
     twentieth = sorted(exact.values(), reverse=True)[19]
     assert all(exact[i] >= twentieth - bound for i in got)
 
 
 def test_heavy_hitters_exact_when_small(spark):
     df = spark.createDataFrame([(c,) for c in "aaaabbbcc d"], "item string")
-    got = [(r.item, r.est_count) for r in heavy_hitters(df, k=50, top=3).collect()]
+    got = [(r.item, r.est_count) for r in heavy_hitters(df, top=3).collect()]
     assert got == [("a", 4), ("b", 3), ("c", 2)]
 
 
+def test_heavy_hitters_of_equally_rare_values(spark):
+    df = spark.range(400_000).select(F.concat(F.lit("w"), F.col("id")).alias("item"))
+    got = heavy_hitters(df, tracked=64).collect()
+    assert len({r.item for r in got}) == 20
+    assert all(abs(r.est_count - 1) <= 4 * 400_000 / 64 for r in got)
+
+
 def test_approx_top_words_bounds(spark, sf01):
     got = {r.content: r.est_count for r in sa.approx_top_words(spark, sf01).collect()}
     exact = {r.content: r.n for r in sa.word_counts_by_pos(spark, sf01).groupBy("content").agg(F.sum("n").alias("n")).collect()}

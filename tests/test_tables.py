@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import annotate
 from postlens.operators.params import Lexicon, TopicAliases
+from postlens.operators.stored import ERROR_MARKER
 from postlens.plans import stored_analyses as sa
 from postlens.plans import table_jobs as tj
 from postlens.sources.sinks import read_back
@@ -16,6 +17,11 @@ from postlens.sources.tables import read_table
 from tests.compare import spark_rows
 
 
+def without_marker(flat):
+    """Rows whose posts don't quote the service exception: only the flat analyses leave those out."""
+    return flat.withColumn("tweet_object", F.replace("tweet_object", F.lit(ERROR_MARKER), F.lit("Exception")))
+
+
 def test_flat_enrichment_round_trip(spark, sf01, scratch):
     lex = Lexicon.from_table(read_table(spark, sf01, "lexicon"))
     msgs = read_table(spark, sf01, "post_messages")
@@ -61,18 +67,13 @@ def test_migration_to_typed_layout(spark, sf01, scratch):
     assert errors.get("service", 0) > 0 and errors.get("other", 0) > 0
     # Typed tokens give the same noun ranking as the flat JSON.
     nouns = (
-        typed.filter(F.col("payload").isNotNull() & ~F.col("payload").contains("GoogleJsonResponseException"))
+        typed.filter(F.col("error_kind").isNull())
         .select(F.explode(F.filter("tokens", lambda t: (t.partOfSpeech == "NOUN") & ~t.content.isin("&amp", "#"))).alias("t"))
         .groupBy(F.lower("t.content").alias("content"))
         .count()
     )
     top = nouns.orderBy(F.desc("count"), "content").limit(12).collect()
-    # The typed layout counts a stored JSON null as a failed row; compare
-    # with the flat ranking over rows whose stored object is an object.
-    from postlens.functions import jsonfn
-
-    objects = flat.filter(jsonfn.is_object(jsonfn.parse(F.col("tweet_object"))))
-    want = sa.top_words_df(objects, "NOUN", 12).collect()
+    want = sa.top_words_df(without_marker(flat), "NOUN", 12).collect()
     assert [(r.content, r["count"]) for r in top] == [(r.content, r["count"]) for r in want]
     # The flat table is only read, so it still answers the flat analyses.
     assert spark_rows(sa.top_nouns(spark, sf01)) == spark_rows(sa.top_words_df(flat, "NOUN", 12))
@@ -94,14 +95,13 @@ def test_append_registers_a_catalog_table(spark, sf001, scratch):
 
 
 def test_typed_analyses_match_flat_and_prune_dates(spark, sf01, scratch):
-    from postlens.functions import jsonfn
     from postlens.plans import typed_analyses as ta
 
     flat = read_table(spark, sf01, "enriched_posts")
     path = os.path.join(scratch, "typed")
     tj.migrate_flat_to_typed(spark, flat, path)
     typed = read_back(spark, path, tj.MIGRATED_SCHEMA)
-    objects = flat.filter(jsonfn.is_object(jsonfn.parse(F.col("tweet_object"))))
+    objects = without_marker(flat)
     assert spark_rows(ta.top_words(typed, "NOUN", 12)) == spark_rows(sa.top_words_df(objects, "NOUN", 12))
     aliases = TopicAliases.from_table(read_table(spark, sf01, "topic_aliases"))
     want = sa.labelled_rows(objects, aliases).groupBy("topic").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -110,3 +110,25 @@ def test_typed_analyses_match_flat_and_prune_dates(spark, sf01, scratch):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "parseJson" not in plan
+
+
+def test_charts_match_the_flat_analyses(spark, sf01):
+    from postlens.operators import enrich
+    from postlens.plans import typed_analyses as ta
+
+    lex = Lexicon.from_table(read_table(spark, sf01, "lexicon"))
+    aliases = TopicAliases.from_table(read_table(spark, sf01, "topic_aliases"))
+    flat = without_marker(enrich.enrich_flat(read_table(spark, sf01, "post_messages"), lex))
+    charts = ta.messages_to_candidate_charts(spark, sf01).persist()
+    nouns = charts.filter("chart = 'nouns'")
+    assert spark_rows(nouns.select("rank", "content", "count")) == spark_rows(sa.top_words_df(flat, "NOUN", 12))
+    adjectives = charts.filter("chart = 'adjectives'")
+    for topic in aliases.topics:
+        want = sa.top_words_for_topic_df(flat, aliases, "ADJ", topic, 10)
+        assert spark_rows(adjectives.filter(F.col("topic") == topic).select("rank", "content", "count")) == spark_rows(want)
+    from postlens.operators import stored
+
+    points = stored.sentiment_rows(sa.labelled_rows(flat, aliases)).filter(F.col("topic").isin(aliases.topics))
+    got = charts.filter("chart = 'sentiment'").select("topic", "polarity", "magnitude")
+    assert spark_rows(got) == spark_rows(points.select("topic", "polarity", "magnitude"))
+    assert got.count() > 0
