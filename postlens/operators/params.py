@@ -39,24 +39,6 @@ def bounded_rows(df: DataFrame, limit: int = DEFAULT_PARAM_LIMIT, what: str = "t
     return rows
 
 
-# Largest derived table broadcast to every task (after a checked row count).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` saved once as a checkpoint, marked for broadcast when its row count is bounded.
-
-    The checkpoint (in the session's checkpoint folder) keeps the table from
-    being computed again by the count and by the join; the broadcast hint is
-    given only when at most ``max_rows`` rows were counted, otherwise Spark
-    plans an ordinary shuffled join.
-    """
-    saved = df.checkpoint(eager=True)
-    if saved.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
-
-
 def in_set(x: Column, values) -> Column:
     """Membership test against a literal set (Catalyst turns it into a hash set)."""
     values = sorted(set(values))
