@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
-from postlens.sources.streams import read_latest, stream_table
+from postlens.sources.streams import read_batches, read_latest, stream_table
 from postlens.sources.tables import POST_PLACE, STORED_TOKEN, read_table
 from postlens.streaming import jobs
 from postlens.streaming.runtime import new_run_dir, run_available
@@ -42,6 +42,11 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(path).select(*TYPED_SCHEMA.names)
 
 
+def _appended(spark: SparkSession, path: str, schema: T.StructType, compiled: bool) -> DataFrame:
+    """The output of an appending job, by whether its parameter table was compiled."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if compiled else read_batches(spark, path, schema)
+
+
 def run_enrichment(spark: SparkSession, source: DataFrame, lex: Lexicon, out: str) -> None:
     """Run the enrichment stream from ``source`` into ``out``/table to completion."""
     run_available(jobs.enrichment(source, lex, f"{out}/table", f"{out}/checkpoint"))
@@ -52,7 +57,7 @@ def enrich_messages(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "enrich_messages")
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     run_enrichment(spark, stream_table(spark, folder, "post_messages"), lex, out)
-    return read_typed(spark, f"{out}/table")
+    return _appended(spark, f"{out}/table", TYPED_SCHEMA, lex.compiled)
 
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +80,7 @@ def collect_feed(spark: SparkSession, folder: str) -> DataFrame:
         jobs.collector(stream_table(spark, folder, "feed_records"), terms, f"{out}/messages", f"{out}/checkpoint")
     )
     schema = "data string, id_str string, text string, created_at_attr string, received_at timestamp"
-    return spark.read.schema(schema).parquet(f"{out}/messages")
+    return _appended(spark, f"{out}/messages", T.StructType.fromDDL(schema), terms.compiled)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,13 +101,12 @@ def _aliases(spark: SparkSession, folder: str) -> TopicAliases:
 def stream_sentiment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the enriched table into sentiment rows; return the sink."""
     out = new_run_dir(spark, "stream_sentiment_rows")
+    aliases = _aliases(spark, folder)
     run_available(
-        jobs.sentiment_rows(
-            stream_table(spark, folder, "enriched_posts"), _aliases(spark, folder), f"{out}/rows", f"{out}/checkpoint"
-        )
+        jobs.sentiment_rows(stream_table(spark, folder, "enriched_posts"), aliases, f"{out}/rows", f"{out}/checkpoint")
     )
     schema = "place string, topic string, polarity double, magnitude double"
-    return spark.read.schema(schema).parquet(f"{out}/rows")
+    return _appended(spark, f"{out}/rows", T.StructType.fromDDL(schema), aliases.compiled)
 
 
 def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:

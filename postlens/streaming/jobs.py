@@ -6,6 +6,9 @@ from the same operators as the batch jobs, and returns a ready
 sink; running aggregates keep their state in the checkpoint and rewrite their
 current result after every micro-batch.  No job uses a watermark or
 deduplication: late and repeated rows are kept, as in the batch results.
+
+Appending jobs whose parameter table is too large to compile run their batch
+form on every micro-batch; ``sources.streams.read_batches`` reads their output.
 """
 
 from __future__ import annotations
@@ -17,15 +20,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from postlens.operators import admission, enrich, stored
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
 from postlens.operators.rank import top_k
-from postlens.sources.streams import append_files, result_per_batch
+from postlens.sources.streams import append_batches, append_files, result_per_batch
 
 
 def collector(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str) -> DataStreamWriter:
     """Admit feed lines and publish them as messages to the folder ``out``.
 
     Per micro-batch the counts of lines seen, admitted and invalid are
-    published with the query progress as the observed metric ``ingest``.
+    published with the query progress as the observed metric ``ingest``,
+    unless the keyword table is too large to compile.
     """
+    if not terms.compiled:
+        return append_batches(
+            feed,
+            out,
+            checkpoint,
+            lambda batch: admission.with_envelope(admission.as_messages(admission.admitted(batch, terms))),
+        )
     lines = admission.classified(feed, terms).observe(
         "ingest",
         F.count(F.lit(1)).alias("n_seen"),
@@ -58,6 +69,10 @@ def ingest_totals(feed: DataFrame, terms: TrackTerms, out: str, checkpoint: str)
 
 def enrichment(messages: DataFrame, lex: Lexicon, table: str, checkpoint: str) -> DataStreamWriter:
     """Append typed enriched rows to ``table``, partitioned by ``event_date``."""
+    if not lex.compiled:
+        return append_batches(
+            messages, table, checkpoint, lambda batch: enrich.enrich_typed(batch, lex), ["event_date"]
+        )
     return append_files(enrich.enrich_typed(messages, lex), table, checkpoint, ["event_date"])
 
 
@@ -68,8 +83,13 @@ def dead_letter_quarantine(messages: DataFrame, out: str, checkpoint: str) -> Da
 
 def sentiment_rows(enriched: DataFrame, aliases: TopicAliases, out: str, checkpoint: str) -> DataStreamWriter:
     """Append one sentiment row per city-tagged usable post of the growing table."""
-    rows = stored.sentiment_rows(stored.with_topic(stored.usable_rows(enriched), aliases))
-    return append_files(rows, out, checkpoint)
+
+    def rows(posts: DataFrame) -> DataFrame:
+        return stored.sentiment_rows(stored.with_topic(stored.usable_rows(posts), aliases))
+
+    if not aliases.compiled:
+        return append_batches(enriched, out, checkpoint, rows)
+    return append_files(rows(enriched), out, checkpoint)
 
 
 def topic_counts(enriched: DataFrame, aliases: TopicAliases, out: str, checkpoint: str) -> DataStreamWriter:

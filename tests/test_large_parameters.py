@@ -67,6 +67,30 @@ def test_annotation_by_join_equals_compiled(spark, sf01):
     assert a.filter(F.col("text") == "").count() > 0
 
 
+def test_streams_with_large_tables_equal_compiled(spark, sf001, monkeypatch):
+    from postlens.operators.params import Lexicon
+    from postlens.plans import stream_jobs
+
+    runs = [stream_jobs.enrich_messages, stream_jobs.collect_feed, stream_jobs.stream_sentiment_rows]
+    compiled = [spark_rows(run(spark, sf001)) for run in runs]
+    for kind, limit in {Lexicon: 5, TrackTerms: 1, TopicAliases: 2}.items():
+        whole = kind.from_table
+        monkeypatch.setattr(kind, "from_table", lambda table, whole=whole, limit=limit: whole(table, limit=limit))
+    assert not Lexicon.from_table(read_table(spark, sf001, "lexicon")).compiled
+    for run, expected in zip(runs, compiled, strict=True):
+        assert expected and spark_rows(run(spark, sf001)) == expected
+
+
+def test_only_the_last_attempt_of_a_batch_is_read(spark, scratch):
+    from postlens.sources.streams import read_batches
+
+    # Made up for the test: batch 1 was interrupted after one of its two rows.
+    for place, rows in {"batch=0/attempt=1": [1], "batch=1/attempt=2": [2], "batch=1/attempt=3": [2, 3]}.items():
+        spark.createDataFrame([(n,) for n in rows], "n long").write.parquet(f"{scratch}/out/{place}")
+    schema = spark.createDataFrame([], "n long").schema
+    assert sorted(r.n for r in read_batches(spark, f"{scratch}/out", schema).collect()) == [1, 2, 3]
+
+
 def test_compiled_only_uses_refuse_large_tables(spark, sf01):
     import pytest
 
