@@ -3,6 +3,7 @@
 Menus, notices and licence lines recur in documents that otherwise differ. Such
 lines are found by counting, per host, the documents that hold each normalised
 line. They are removed, and documents left with too little text are rejected.
+Copies of a document count once: a sketch of each text tells how alike two are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # ASCII capitals count as small letters
 _IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS.encode(), dtype=np.uint8))
 
+#: Bytes of a sketch. Likeness 0.67 is estimated with a standard error of 0.03.
+SKETCH = 256
+#: Texts that share this part of their three-word runs or more are copies. Two equally
+#: long pages reach it when 86 percent of each is the same.
+COPY = 0.75
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -35,13 +42,29 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return twice[at] == keys
 
 
+def _sketches(runs: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """One-permutation MinHash of each text's runs: a byte per part of the hash range, 0 if it is empty."""
+    order = np.lexsort((runs, rows))
+    runs, part = runs[order], rows[order] * SKETCH + (runs[order] >> np.uint64(56)).astype(np.int64)
+    least = np.flatnonzero(np.diff(part, prepend=-1))
+    found = np.zeros(n * SKETCH, dtype=np.uint8)
+    found[part[least]] = runs[least] % np.uint64(255) + np.uint64(1)
+    return found.reshape(n, SKETCH)
+
+
+def _differs(sketch: np.ndarray, others: np.ndarray) -> bool:
+    """Whether a text is a copy of none of the others."""
+    same = ((others == sketch) & (sketch > 0)).sum(axis=1)
+    return bool((same < COPY * ((others | sketch) > 0).sum(axis=1)).all())
+
+
 def measure(texts: Texts) -> dict[str, np.ndarray]:
     """Counts for each text, and its lines.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line.
     ``n_repeat_words`` counts words inside any three-word run that the text holds
-    more than once. ``sketch`` is the smallest hash of a three-word run, which
-    copies of a text mostly share. For every line with a word, ``line`` is a hash
+    more than once. ``sketch`` holds ``SKETCH`` bytes, of which two texts share
+    about as many as they share three-word runs. For every line with a word, ``line`` is a hash
     of its words in small letters, ``number`` its place in the text, ``words``
     how many words it has, and ``row`` its text.
     """
@@ -51,10 +74,7 @@ def measure(texts: Texts) -> dict[str, np.ndarray]:
     own = mix(np.arange(n, dtype=np.uint64))
 
     runs, first = window_hashes(words, rows, 3)
-    sketch = np.zeros(n, dtype=np.int64)
-    if len(first):
-        edge = np.flatnonzero(np.diff(rows[first], prepend=-1))
-        sketch[rows[first][edge]] = np.minimum.reduceat(runs, edge).view(np.int64)
+    sketch = _sketches(runs, rows[first], n)
     first = first[_repeated(runs ^ own[rows[first]])]
     covered = np.zeros(len(words), dtype=bool)
     for k in range(3):
@@ -105,7 +125,8 @@ def _measured(docs: DataFrame, key: str, host: str, text: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(part.column(c) for c in ("key", "version", "host")),
-                        *(pa.array(found[c]) for c in (*MEASURES, "sketch")),
+                        *(pa.array(found[c]) for c in MEASURES),
+                        pa.array([s.tobytes() for s in found["sketch"]], pa.binary()),
                         *lines,
                     ],
                     names=["key", "version", "host", *MEASURES, "sketch", "line", "number", "words"],
@@ -115,15 +136,44 @@ def _measured(docs: DataFrame, key: str, host: str, text: str) -> DataFrame:
         docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"), docs[host].alias("host"), docs[text].alias("text")
     )
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    counts = ", ".join(f"{c} long" for c in (*MEASURES, "sketch"))
+    counts = ", ".join(f"{c} long" for c in MEASURES)
     measured = rows.mapInArrow(
         run,
-        f"key {kinds['key']}, version long, host {kinds['host']}, {counts}, "
+        f"key {kinds['key']}, version long, host {kinds['host']}, {counts}, sketch binary, "
         "line array<long>, number array<long>, words array<long>",
     )
     return saved(measured.withColumn("id", F.monotonically_increasing_id()), "quality")
 
 
+def _different(held: DataFrame, enough: int) -> DataFrame:
+    """Of the texts that hold a line of a host, those that aren't copies of each other.
+
+    ``held`` has ``host``, ``line`` and ``sketch``. Each task compares its own
+    texts first, so a common line sends few of them on. After ``enough``
+    different texts, a line needs no more.
+    """
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, known = None, np.zeros((0, SKETCH), dtype=np.uint8)
+        for batch in batches:
+            new = []
+            groups = zip(batch.column("host").to_pylist(), batch.column("line").to_pylist(), strict=True)
+            for i, (at, sketch) in enumerate(zip(groups, batch.column("sketch"), strict=True)):
+                if at != group:
+                    group, known = at, known[:0]
+                if len(known) < enough:
+                    value = np.frombuffer(sketch.as_buffer(), dtype=np.uint8)
+                    if _differs(value, known):
+                        known = np.vstack([known, value])
+                        new.append(i)
+            yield batch.take(pa.array(new, pa.int64()))
+
+    order = ["host", "line", "sketch"]
+    held = held.select(order)
+    own = held.sortWithinPartitions(order).mapInArrow(leaders, held.schema)
+    return own.repartition("host", "line").sortWithinPartitions(order).mapInArrow(leaders, held.schema)
+
+
 def judge_documents(
     docs: DataFrame,
     *,
@@ -141,33 +191,43 @@ def judge_documents(
     more than ``max_repeat_percent`` percent of their words in repeated
     three-word runs. Of the others, a document is rejected if less than
     ``min_left`` of its words is left without the lines that its host repeats:
-    lines in more than ``max_documents`` of the host's documents, at least half
-    of which differ. Lines that recur because whole documents are copied don't
-    count, since copies aren't boilerplate.
+    lines in more than ``max_documents`` different documents of the host. Copies
+    and near copies of a document count once, however many there are, since
+    copies aren't boilerplate.
 
     Returns the key, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept``, ``version`` (a hash of the
     text) and ``repeated_lines`` (numbers of the lines to remove, from 0), one row
     for each row of ``docs``. A null text has no words. A null host is a host of
-    its own. Repeated rows get equal results, and each counts as a document.
+    its own. Repeated rows get equal results and count as copies.
     Other columns aren't read; an empty table gives an empty one.
     """
     measured = _measured(docs, key, host, text)
     # one row per distinct line of a document; map-side sums keep common lines small
-    held = measured.select("host", "sketch", F.explode(F.array_distinct("line")).alias("line"))
-    frequent = (
-        held.groupBy("host", "line", "sketch")
-        .agg(F.count("*").alias("n"))
+    common = (
+        measured.select("host", F.explode(F.array_distinct("line")).alias("line"))
         .groupBy("host", "line")
-        .agg(F.sum("n").alias("documents"), F.count("*").alias("different"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("different") >= F.col("documents")))
-        .select(F.col("host").alias("at"), F.col("line").alias("found"))
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents)
     )
-    lines = measured.select(
-        "id", "host", F.inline(F.arrays_zip("line", "number", "words"))
+
+    def found_in(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+        wanted = wanted.select(F.col("host").alias("at"), F.col("line").alias("found"))
+        return lines.join(
+            wanted, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("found"))
+        ).drop("at", "found")
+
+    lines = measured.select("id", "host", F.inline(F.arrays_zip("line", "number", "words")))
+    lines = saved(found_in(lines, common), "common-lines")
+    held = lines.select("id", "host", "line").distinct().join(measured.select("id", "sketch"), "id")
+    frequent = (
+        _different(held, max_documents + 1)
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("different"))
+        .where(F.col("different") > max_documents)
     )
     removed = (
-        lines.join(frequent, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("found")))
+        found_in(lines, frequent)
         .groupBy("id")
         .agg(F.sum("words").alias("lost"), F.sort_array(F.collect_list("number")).alias("repeated_lines"))
     )

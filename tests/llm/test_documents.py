@@ -212,6 +212,28 @@ def test_quality_counts_and_boilerplate(spark, nothing):
     assert quality.judge_documents(nothing).count() == 0
 
 
+def test_boilerplate_is_told_from_copies(spark):
+    # invented pages: mostly one notice, one line among many copies, and near copies of one text
+    rng = np.random.default_rng(2)
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
+    pages, notices = [], [own(160) for _ in range(8)]
+    for host, notice in enumerate(notices):
+        pages += [(100 * host + i, f"{own(40)}\n{notice}", f"notice{host}") for i in range(20)]
+    line, copy = own(10), own(80)
+    pages += [(1000 + i, f"{own(80)}\n{line}", "copied") for i in range(12)]
+    pages += [(1100 + i, f"{copy}\n{line}", "copied") for i in range(40)]
+    base = [own(20) for _ in range(10)]
+    for i in range(200):
+        edited = [*base]
+        edited[i % 10] = edited[i % 10].replace(" ", f" edit{i} ", 1)
+        pages.append((2000 + i, "\n".join(edited), "near"))
+    docs = spark.createDataFrame(pages, "doc_id long, text string, source string").repartition(3)
+    found = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
+    assert not any(found[i].kept or found[i].base_failed for i in found if i < 1000)
+    assert all(found[i].kept and found[i].repeated_lines == [1] for i in found if 1000 <= i < 2000)
+    assert all(found[i].kept and found[i].repeated_lines == [] for i in found if i >= 2000)
+
+
 def test_fingerprints_give_back_the_difference(spark, docs, rows, nothing):
     pairs = docs.select("doc_id", "text", docs.text.alias("same"), docs.lang.alias("empty"))
     for r in fingerprints.compare_versions(pairs, "text", ["same", "empty"]).collect():
