@@ -1,67 +1,70 @@
 """Remove runs of lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines says
-so. The cuts depend on the lines next to them alone, so a passage gives the same
-chunks wherever it stands. Of equal chunks of several lines, the first stays.
+Every two lines with words that follow each other make a pair. Wherever a pair
+stands again, both lines go, so a repeated passage goes from its first line to
+its last, whatever stands around it. The first occurrence of a line always stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.arrays import Texts, group_hashes, slices, window_hashes
+from postlens.llm.arrays import Texts, slices
 from postlens.llm.repeats import may_repeat, repeated_keys
 from postlens.llm.store import saved
 
-Chunks = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def line_chunks(texts: Texts, mean_lines: int, rolling: int = 2) -> Chunks:
-    """Chunks that hold two lines with words or more.
+def line_pairs(texts: Texts) -> Pairs:
+    """Every line with a word and the next such line of its text, with the blank lines between.
 
-    Returns their hashes, first and last line (counted in the text), first and
-    last byte, and row. A chunk ends after a line if the hash of the last
-    ``rolling`` lines is divisible by ``mean_lines``, and at the text's end.
+    Returns their hashes, first line and the line after the last (counted in the
+    text), first and last byte, and row.
     """
     starts, ends, rows = texts.lines()
-    lines = texts.hashes(starts, ends)
     word_starts, _, _ = texts.words()
-    held = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)
-    rolled, first = window_hashes(lines, rows, rolling)
-    last = np.diff(rows, append=-1) != 0
-    last[first[rolled % np.uint64(mean_lines) == 0] + rolling - 1] = True
-    stop = np.flatnonzero(last) + 1
-    begin = np.concatenate([[0], stop[:-1]]).astype(np.int64)[: len(stop)]
-    words = np.concatenate([[0], np.cumsum(held)])
-    several = words[stop] - words[begin] > 1
-    begin, stop = begin[several], stop[several]
-    top = np.searchsorted(rows, rows[begin])
-    return (
-        group_hashes(lines, begin, stop),
-        begin - top,
-        stop - top,
-        starts[begin],
-        ends[stop - 1],
-        rows[begin],
+    held = np.flatnonzero(np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts))
+    one, two = held[:-1], held[1:]
+    together = rows[one] == rows[two]
+    one, two = one[together], two[together]
+    top = np.searchsorted(rows, rows[one])
+    return texts.hashes(starts[one], ends[two]), one - top, two + 1 - top, starts[one], ends[two], rows[one]
+
+
+def _merged(spans: Column) -> Column:
+    """Ordered spans with those that overlap or touch as one, so that a long passage is one span."""
+    kind = "array<struct<`from`:bigint,`to`:bigint>>"
+    none = F.lit(0).cast("long")
+
+    def add(known: Column, span: Column) -> Column:
+        longer = F.struct(known["done"].alias("done"), known["from"].alias("from"), span["to"].alias("to"))
+        done = F.concat(known["done"], F.array(F.struct(known["from"].alias("from"), known["to"].alias("to"))))
+        new = F.struct(done.alias("done"), span["from"].alias("from"), span["to"].alias("to"))
+        return F.when(span["from"] <= known["to"], longer).otherwise(new)
+
+    return F.aggregate(
+        spans,
+        F.struct(F.array().cast(kind).alias("done"), none.alias("from"), none.alias("to")),
+        add,
+        lambda x: F.concat(x["done"], F.array(F.struct(x["from"].alias("from"), x["to"].alias("to")))),
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, *, mean_lines: int = 3, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Keep only the first of all equal chunks of lines.
+def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep only the first of all equal runs of lines.
 
-    Chunks have about ``mean_lines`` lines, two with words at least. Candidates
-    have equal hashes; they are removed only if their bytes are equal too. The
-    first chunk is the one with the smallest key and place. Returns all columns
-    of ``docs`` with the remaining lines as the text, and ``n_lines_removed``,
-    which replaces a column of this name. ``n_chars``, if there is one, follows
-    the new text.
+    A run has two lines with words at least; blank lines inside it belong to it.
+    Lines are equal if their bytes are, which 128-bit digests tell. The first run
+    is the one with the smallest key and place. Returns all columns of ``docs``
+    with the remaining lines as the text, and ``n_lines_removed``, which replaces
+    a column of this name. ``n_chars``, if there is one, follows the new text.
 
     Null and empty texts stay as they are. A null key comes before all others.
     Repeated rows are one document and get equal texts. An empty table gives an
@@ -69,8 +72,8 @@ def remove_repeated_lines(
     """
 
     def keys_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        hashes, *_ = line_chunks(texts, mean_lines)
-        return hashes, np.arange(len(hashes))  # one text may hold a chunk twice
+        hashes, *_ = line_pairs(texts)
+        return hashes, np.arange(len(hashes))  # one text may hold a pair twice
 
     table = repeated_keys(docs, text, keys_of)
 
@@ -78,42 +81,34 @@ def remove_repeated_lines(
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"))
-                hashes, first, last, start, end, rows = line_chunks(texts, mean_lines)
+                hashes, first, last, start, end, rows = line_pairs(texts)
                 held = may_repeat(table.value, hashes)
-                data, where = texts.data, pa.array(rows[held])
-                chunks = [data[a:b].tobytes() for a, b in zip(start[held], end[held], strict=True)]
+                data, where = memoryview(texts.data), pa.array(rows[held])
+                spans = zip(start[held].tolist(), end[held].tolist(), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(hashes[held].view(np.int64)),
+                        pa.array([blake2b(data[a:b], digest_size=16).digest() for a, b in spans], pa.binary()),
                         part.column("key").take(where),
                         part.column("version").take(where),
                         pa.array(first[held]),
                         pa.array(last[held]),
-                        pa.array(chunks, pa.binary()),
                     ],
-                    names=["hash", "key", "version", "from", "to", "chunk"],
+                    names=["pair", "key", "version", "from", "to"],
                 )
 
     rows = docs.select(
         docs[key].alias("key"), F.xxhash64(docs[text]).alias("version"), docs[text].alias("text")
     )
     kind = rows.schema["key"].dataType.simpleString()
-    chunks = rows.mapInArrow(
-        find, f"hash long, key {kind}, version long, `from` long, `to` long, chunk binary"
-    )
+    pairs = rows.mapInArrow(find, f"pair binary, key {kind}, version long, `from` long, `to` long")
     place = F.struct("key", "version", "from")
-    first = chunks.groupBy("hash").agg(
-        F.min(F.struct("key", "version", "from", "chunk")).alias("first"), F.count("*").alias("n")
-    )
-    first = saved(first.where("n > 1").select(F.col("hash").alias("same"), "first"), "lines")
+    first = pairs.groupBy("pair").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = saved(first.where("n > 1").select(F.col("pair").alias("same"), "first"), "lines")
     removed = (
-        chunks.join(first, F.col("hash") == F.col("same"))
-        .where(
-            (F.col("chunk") == F.col("first.chunk"))
-            & (place != F.struct("first.key", "first.version", "first.from"))
-        )
+        pairs.join(first, F.col("pair") == F.col("same"))
+        .where(place != F.col("first"))
         .groupBy("key", "version")
-        .agg(F.collect_set(F.struct("from", "to")).alias("_spans"))
+        .agg(_merged(F.sort_array(F.collect_set(F.struct("from", "to")))).alias("_spans"))
         .withColumnsRenamed({"key": "_key", "version": "_version"})
     )
     joined = docs.join(

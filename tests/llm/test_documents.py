@@ -166,6 +166,25 @@ def test_repeated_lines_stay_once(docs, rows, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_repeated_lines_go_to_the_ends_of_a_passage(spark):
+    # invented passages of two lines and more, each in three documents with lines of their own around it
+    rng = np.random.default_rng(3)
+    own = lambda n: [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 6)) for _ in range(n)]
+    texts, expected = [], []
+    for n in range(2, 22):
+        passage = own(n)
+        passage.insert(1, "")
+        for k in range(3):
+            above, below = own(2), own(2)
+            texts.append("\n".join([*above, *passage, *below]))
+            expected.append(("\n".join([*above, *below]), n + 1) if k else (texts[-1], 0))
+    expected += [("", t.count("\n") + 1) for t in texts]
+    texts += texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_lines_removed) for r in found] == expected
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, nothing):
     def grams(text):
         w = WORD.findall(text or "")
