@@ -41,8 +41,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Remove passages of thirteen words or more that an earlier document holds."""
     rows = remove_repeats(docs)
     emptied = (F.col("n_removed") > 0) & (F.col("text") == "")
-    kept = rows.where(~emptied).select(docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast("long"))
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return rows.where(~emptied).withColumn("n_chars", length).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

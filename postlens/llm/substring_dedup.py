@@ -11,6 +11,7 @@ window by window over all documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from postlens.llm.store import saved
 #: Each round at most doubles a symbol's words: after two, one starts at every fourth word or sooner.
 ROUNDS = 2
 GAP = 2**ROUNDS
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 def symbol_starts(words: np.ndarray, rows: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -125,6 +127,20 @@ def _shared_windows(docs: DataFrame, key: str, text: str, window: int) -> DataFr
     return saved(found.where("size(gone) + size(window) > 0"), "windows")
 
 
+def _without(text: bytes, words: list[bytes], stay: np.ndarray) -> bytes:
+    """The text with only those of its words that stay, and the white space between them.
+
+    Of the white space on both sides of removed words, the part with more line
+    breaks stays, or else the later one. A text without words is empty.
+    """
+    gaps, parts, last = _WORD.split(text), [], -1
+    for i in np.flatnonzero(stay).tolist():
+        gap, before = gaps[i], gaps[last + 1]
+        parts += [before if last < 0 or before.count(b"\n") > gap.count(b"\n") else gap, words[i]]
+        last = i
+    return b"".join([*parts, gaps[-1]]) if parts else b""
+
+
 def remove_repeats(
     docs: DataFrame, *, window: int = 13, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -132,11 +148,12 @@ def remove_repeats(
 
     A window is ``window`` consecutive words of one document, words being runs
     of characters other than ASCII white space. Windows are judged on the input.
-    Returns all columns of ``docs`` with the words that stay, joined by one
-    space, as the text, and two new columns, ``n_words`` and ``n_removed``; they
-    replace columns of these names.
+    Returns all columns of ``docs`` with these words cut out of the text, and two
+    new columns, ``n_words`` and ``n_removed``; they replace columns of these
+    names. Line breaks and indentation of what stays are kept, and texts that
+    lose no word don't change.
 
-    Null and empty texts give the empty text. Rows with equal keys don't count
+    Null and empty texts stay as they are. Rows with equal keys don't count
     as copies of each other. Rows without a key stay whole and make no other row
     lose words. Repeated rows get equal results; an empty table gives an empty one.
     """
@@ -165,17 +182,18 @@ def remove_repeats(
         for batch in batches:
             kept, counts, lost = [], [], []
             for value, numbers in zip(batch.column(text), batch.column("_numbers"), strict=True):
-                words = (value.as_py() or "").encode().split()
-                gone = np.zeros(len(words) + 1, dtype=np.int32)
+                whole = value.as_py().encode() if value.is_valid else None
+                words = (whole or b"").split()
                 if numbers.is_valid:
+                    gone = np.zeros(len(words) + 1, dtype=np.int32)
                     starts = np.unique(numbers.values.to_numpy())
                     gone[starts] += 1
                     gone[starts + window] -= 1
                     stay = np.cumsum(gone)[:-1] == 0
-                    kept.append(b" ".join([w for w, s in zip(words, stay.tolist(), strict=True) if s]))
+                    kept.append(_without(whole, words, stay))
                     lost.append(len(words) - int(stay.sum()))
                 else:
-                    kept.append(b" ".join(words))
+                    kept.append(whole)
                     lost.append(0)
                 counts.append(len(words))
             columns = {c: batch.column(c) for c in own}
@@ -190,8 +208,7 @@ def remove_repeats(
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words each document loses to earlier ones, and a digest of what is left."""
+    """How many words each document loses to earlier ones, and a digest of the words left, joined by one space."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return remove_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
-    )
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -149,11 +149,33 @@ def test_windows_of_smaller_documents_go(docs, rows, nothing):
         }
         expected.append((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
     found = substring_dedup.remove_repeats(docs)
-    assert ordered(found.select("doc_id", "n_words", "n_removed", "text").collect()) == ordered(expected)
+    result = found.select("doc_id", "n_words", "n_removed", "text").collect()
+    assert ordered((*r[:3], " ".join(WORD.findall(r.text or ""))) for r in result) == ordered(expected)
+    whole = {(i, t) for i, t in rows}
+    assert all((r.doc_id, r.text) in whole for r in result if not r.n_removed)
     assert sum(e[2] for e in expected) > 300
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_removed_words_leave_the_layout(spark):
+    # invented texts: one passage inside different layouts
+    passage = " ".join(f"w{i}" for i in range(14))
+    texts = [
+        (f"a\n\n{passage}\n  b\t c\n", f"a\n\n{passage}\n  b\t c\n"),
+        (f"  d\te\n    {passage}\n    f  g\n", "  d\te\n    f  g\n"),
+        (f"h {passage}\ni", "h\ni"),
+        (f"j\n{passage} k", "j\nk"),
+        (f"\tl\n{passage}\n", "\tl\n"),
+        (f"{passage}\n m", "m"),
+        (f" {passage}\n", ""),
+        (None, None),
+        (" \n", " \n"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = substring_dedup.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [e for _, e in texts]
+
+
 def test_repeated_lines_stay_once(docs, rows, nothing):
     found = line_dedup.remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_lines_removed"]
