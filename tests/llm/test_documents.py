@@ -119,6 +119,19 @@ def test_bins_hold_all_pieces():
     assert sum(times for _, times in plan) == 13  # 12,357 ids: no fewer could hold them
 
 
+def test_search_closes_the_gap_to_the_bound():
+    sizes = [
+        706, 703, 692, 674, 654, 651, 634, 632, 617, 589, 576, 566, 565, 565, 563, 563,
+        562, 556, 550, 531, 510, 507, 504, 496, 494, 485, 484, 465, 458, 457, 454, 438,
+        434, 413, 405, 403, 403, 397, 394, 387, 378, 370, 365, 363, 363, 362, 362, 357,
+        357, 351, 350, 350, 341, 331, 324, 315, 308, 305, 297, 296, 294, 292, 291, 280,
+        277, 274, 264, 261, 259, 259, 255, 244, 236, 212, 189, 174, 166, 144, 117, 102,
+    ]
+    assert sum(times for _, times in packing.best_fit(Counter(sizes), 1024)) == 33
+    plan = packing.complete_bins(dict(Counter(sizes)), 1024)
+    assert sum(times for _, times in plan) == -(-sum(sizes) // 1024) == 32
+
+
 def test_sentencepiece_round_trip(docs, rows, nothing):
     import sentencepiece
 
