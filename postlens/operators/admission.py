@@ -17,7 +17,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions import jsonfn
@@ -116,16 +116,17 @@ def as_messages(admitted_lines: DataFrame) -> DataFrame:
     )
 
 
-def with_envelope(messages: DataFrame) -> DataFrame:
+def with_envelope(messages: DataFrame, batch: str) -> DataFrame:
     """Add what a message topic needs: ``message_id``, ``attributes`` and ``publish_time``.
 
-    The enrichment takes a post's event time from ``attributes``. A line that
-    arrives again at the same moment has the same id, as a redelivered message.
+    The enrichment takes a post's event time from ``attributes``. Ids are unique:
+    they come from the key of the ``batch``, the line, and its number among equal
+    lines. The same batch gives the same ids again, in whatever order it is read.
     """
-    arrival = F.coalesce(F.unix_micros("received_at").cast("string"), F.lit(""))
-    return messages.select(
-        F.sha2(F.concat_ws("\n", arrival, F.col("data")), 256).alias("message_id"),
-        "*",
+    equal = Window.partitionBy(F.xxhash64("data"), "data").orderBy("received_at")
+    return messages.withColumn("_copy", F.row_number().over(equal)).select(
+        F.sha2(F.concat_ws("\n", F.lit(batch), F.col("_copy"), F.col("data")), 256).alias("message_id"),
+        *messages.columns,
         F.create_map(F.lit("created_at"), F.col("created_at_attr")).alias("attributes"),
         F.col("received_at").alias("publish_time"),
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
-from postlens.sources.streams import read_batches, read_latest, stream_table
+from postlens.sources.batches import read_batches
+from postlens.sources.streams import read_latest, stream_table
 from postlens.sources.tables import POST_PLACE, STORED_TOKEN, read_table
 from postlens.streaming import jobs
 from postlens.streaming.runtime import new_run_dir, run_available
@@ -39,12 +40,7 @@ TYPED_SCHEMA = T.StructType(
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
     """Read a typed enriched table, columns in their declared order."""
-    return spark.read.schema(TYPED_SCHEMA).parquet(path).select(*TYPED_SCHEMA.names)
-
-
-def _appended(spark: SparkSession, path: str, schema: T.StructType, compiled: bool) -> DataFrame:
-    """The output of an appending job, by whether its parameter table was compiled."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names) if compiled else read_batches(spark, path, schema)
+    return read_batches(spark, path, TYPED_SCHEMA)
 
 
 def run_enrichment(spark: SparkSession, source: DataFrame, lex: Lexicon, out: str) -> None:
@@ -57,7 +53,7 @@ def enrich_messages(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_dir(spark, "enrich_messages")
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     run_enrichment(spark, stream_table(spark, folder, "post_messages"), lex, out)
-    return _appended(spark, f"{out}/table", TYPED_SCHEMA, lex.compiled)
+    return read_typed(spark, f"{out}/table")
 
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +64,8 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
             stream_table(spark, folder, "post_messages"), f"{out}/quarantine", f"{out}/checkpoint"
         )
     )
-    schema = "message_id string, payload string, error_kind string"
-    return spark.read.schema(schema).parquet(f"{out}/quarantine")
+    schema = T.StructType.fromDDL("message_id string, payload string, error_kind string")
+    return read_batches(spark, f"{out}/quarantine", schema)
 
 
 def collect_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +76,7 @@ def collect_feed(spark: SparkSession, folder: str) -> DataFrame:
         jobs.collector(stream_table(spark, folder, "feed_records"), terms, f"{out}/messages", f"{out}/checkpoint")
     )
     schema = "data string, id_str string, text string, created_at_attr string, received_at timestamp"
-    return _appended(spark, f"{out}/messages", T.StructType.fromDDL(schema), terms.compiled)
+    return read_batches(spark, f"{out}/messages", T.StructType.fromDDL(schema))
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +86,7 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         jobs.ingest_totals(stream_table(spark, folder, "feed_records"), terms, f"{out}/totals", f"{out}/checkpoint")
     )
-    schema = T.StructType.fromDDL("n_seen bigint, n_admitted bigint, n_invalid bigint")
-    return read_latest(spark, f"{out}/totals", schema)
+    return jobs.read_ingest_totals(spark, f"{out}/totals")
 
 
 def _aliases(spark: SparkSession, folder: str) -> TopicAliases:
@@ -106,7 +101,7 @@ def stream_sentiment_rows(spark: SparkSession, folder: str) -> DataFrame:
         jobs.sentiment_rows(stream_table(spark, folder, "enriched_posts"), aliases, f"{out}/rows", f"{out}/checkpoint")
     )
     schema = "place string, topic string, polarity double, magnitude double"
-    return _appended(spark, f"{out}/rows", T.StructType.fromDDL(schema), aliases.compiled)
+    return read_batches(spark, f"{out}/rows", T.StructType.fromDDL(schema))
 
 
 def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +112,7 @@ def stream_topic_counts(spark: SparkSession, folder: str) -> DataFrame:
             stream_table(spark, folder, "enriched_posts"), _aliases(spark, folder), f"{out}/counts", f"{out}/checkpoint"
         )
     )
-    return read_latest(spark, f"{out}/counts", T.StructType.fromDDL("topic string, n_rows bigint"))
+    return jobs.read_topic_counts(spark, f"{out}/counts")
 
 
 def stream_top_nouns(spark: SparkSession, folder: str, total: int = 12) -> DataFrame:

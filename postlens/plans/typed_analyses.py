@@ -17,10 +17,14 @@ from postlens.operators import enrich, stored
 from postlens.operators.params import Lexicon, TopicAliases
 from postlens.operators.rank import count_by, top_k
 from postlens.plans.table_jobs import MIGRATED_SCHEMA, migrate_flat_to_typed
-from postlens.sources.sinks import append_table, read_back
+from postlens.sources.batches import append_batch, name_table
+from postlens.sources.sinks import read_back
 from postlens.sources.tables import read_table
 from postlens.streaming.runtime import new_run_dir
 
+#: Name under which the charts' posts are found in the session's catalog.
+CHARTED_POSTS = "charted_posts"
+
 
 def usable(typed: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
     """Usable typed rows, optionally within ``event_date`` bounds (inclusive).
@@ -78,13 +82,13 @@ def candidate_charts(typed: DataFrame, aliases: TopicAliases) -> DataFrame:
 
 def messages_to_candidate_charts(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: enrich the messages into a named typed table, and read all charts from it."""
-    path = new_run_dir(spark, "candidate_charts")
-    name = "typed_posts_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    path = new_run_dir(spark, "candidate_charts") + "/table"
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
     rows = enrich.enrich_typed(read_table(spark, folder, "post_messages"), lex)
-    append_table(spark, rows, f"{path}/table", rows.schema, ["event_date"], name)
+    append_batch(rows, path, "messages", ["event_date"])
+    name_table(spark, path, rows.schema, CHARTED_POSTS)
     aliases = TopicAliases.from_table(read_table(spark, folder, "topic_aliases"))
-    return candidate_charts(spark.table(name), aliases)
+    return candidate_charts(spark.table(CHARTED_POSTS), aliases)
 
 
 def topic_counts(typed: DataFrame, aliases: TopicAliases, **dates) -> DataFrame:

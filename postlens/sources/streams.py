@@ -1,16 +1,14 @@
-"""Streaming sources and sinks.
+"""Streaming sources, and the sink of running results.
 
 A stream reads a landing folder of Parquet or JSON-lines files with a fixed
 schema.  The file source tracks which files it has consumed in the query's
-checkpoint, and the file sink commits each micro-batch atomically, so a job
-stopped and restarted from its checkpoint neither loses nor repeats rows.
+checkpoint; ``sources.batches`` appends each micro-batch once, so a job stopped
+and restarted from its checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,55 +68,6 @@ def stream_feed_lines(
     return reader.load(folder).withColumn("received_at", F.current_timestamp())
 
 
-def append_files(
-    df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None
-) -> DataStreamWriter:
-    """Exactly-once append of a stream to a Parquet folder."""
-    w = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w
-
-
-def append_batches(
-    df: DataFrame,
-    path: str,
-    checkpoint: str,
-    job: Callable[[DataFrame], DataFrame],
-    partition_by: list[str] | None = None,
-) -> DataStreamWriter:
-    """Append what the batch job ``job`` makes of every micro-batch.
-
-    For jobs whose joins and aggregates a stream can't run in append mode. Batch
-    ``n`` writes ``path/batch=n/attempt=<id>``. A batch replayed after a failure
-    writes the same rows as a later attempt; ``read_batches`` reads the last one.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = job(batch)
-        if partition_by:
-            out = out.hint("rebalance", *partition_by)
-        w = out.write.mode("errorifexists")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex}")
-
-    return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows that ``append_batches`` wrote to ``path``: the last attempt of every batch."""
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
-    rows = spark.read.schema(full).parquet(path)
-    last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return rows.join(last, ["batch", "attempt"]).select(*schema.names)
-
-
 def result_per_batch(df: DataFrame, path: str, checkpoint: str, finish=None) -> DataStreamWriter:
     """Write the full result of every micro-batch as a new folder under ``path``.
 

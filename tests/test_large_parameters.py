@@ -71,7 +71,13 @@ def test_streams_with_large_tables_equal_compiled(spark, sf001, monkeypatch):
     from postlens.operators.params import Lexicon
     from postlens.plans import stream_jobs
 
-    runs = [stream_jobs.enrich_messages, stream_jobs.collect_feed, stream_jobs.stream_sentiment_rows]
+    runs = [
+        stream_jobs.enrich_messages,
+        stream_jobs.collect_feed,
+        stream_jobs.stream_sentiment_rows,
+        stream_jobs.ingest_counts,
+        stream_jobs.stream_topic_counts,
+    ]
     compiled = [spark_rows(run(spark, sf001)) for run in runs]
     for kind, limit in {Lexicon: 5, TrackTerms: 1, TopicAliases: 2}.items():
         whole = kind.from_table
@@ -81,14 +87,22 @@ def test_streams_with_large_tables_equal_compiled(spark, sf001, monkeypatch):
         assert expected and spark_rows(run(spark, sf001)) == expected
 
 
-def test_only_the_last_attempt_of_a_batch_is_read(spark, scratch):
-    from postlens.sources.streams import read_batches
-
-    # Made up for the test: batch 1 was interrupted after one of its two rows.
-    for place, rows in {"batch=0/attempt=1": [1], "batch=1/attempt=2": [2], "batch=1/attempt=3": [2, 3]}.items():
-        spark.createDataFrame([(n,) for n in rows], "n long").write.parquet(f"{scratch}/out/{place}")
-    schema = spark.createDataFrame([], "n long").schema
-    assert sorted(r.n for r in read_batches(spark, f"{scratch}/out", schema).collect()) == [1, 2, 3]
+def test_one_table_while_the_lexicon_grows_and_shrinks(spark, sf001, scratch):
+    """Three runs into the same folders: compiled, joined, and compiled again."""
+    from postlens.operators import enrich
+    from postlens.operators.params import Lexicon
+    from postlens.plans import stream_jobs
+    from postlens.sources.streams import stream_landing
+
+    words = read_table(spark, sf001, "lexicon")
+    small, large = Lexicon.from_table(words), Lexicon.from_table(words, limit=5)
+    assert small.compiled and not large.compiled
+    messages = read_table(spark, sf001, "post_messages")
+    for part, lex in zip(messages.randomSplit([1.0] * 3, seed=4), (small, large, small), strict=True):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        stream_jobs.run_enrichment(spark, stream_landing(spark, f"{scratch}/landing", "post_messages"), lex, f"{scratch}/out")
+    table = stream_jobs.read_typed(spark, f"{scratch}/out/table")
+    assert spark_rows(table) == spark_rows(enrich.enrich_typed(messages, small))
 
 
 def test_compiled_only_uses_refuse_large_tables(spark, sf01):

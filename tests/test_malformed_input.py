@@ -8,7 +8,8 @@ from postlens.functions import jsonfn
 from postlens.functions.timefn import parse_event_time
 from postlens.operators.params import Lexicon, TrackTerms
 from postlens.plans import stream_jobs
-from postlens.sources.streams import append_files, stream_landing, stream_table
+from postlens.sources.batches import append_batches, read_batches
+from postlens.sources.streams import stream_table
 from postlens.sources.tables import read_table
 from postlens.streaming import jobs
 from postlens.streaming.runtime import run_available
@@ -63,8 +64,8 @@ def test_streams_read_tables_of_one_or_several_files(spark, sf001, scratch):
         for folder, run in ((sf001, "one"), (scratch, "several")):
             out = os.path.join(scratch, run, name)
             stream = stream_table(spark, folder, name)
-            run_available(append_files(stream, f"{out}/rows", f"{out}/checkpoint"))
-            assert spark_rows(spark.read.schema(table.schema).parquet(f"{out}/rows")) == spark_rows(table)
+            run_available(append_batches(stream, f"{out}/rows", f"{out}/checkpoint"))
+            assert spark_rows(read_batches(spark, f"{out}/rows", table.schema)) == spark_rows(table)
 
 
 def test_collected_posts_keep_their_time_when_enriched(spark, scratch):
@@ -77,7 +78,7 @@ def test_collected_posts_keep_their_time_when_enriched(spark, scratch):
     messages, out = os.path.join(scratch, "messages"), os.path.join(scratch, "out")
     lines = stream_table(spark, scratch, "feed_records")
     run_available(jobs.collector(lines, TrackTerms(["night"]), messages, os.path.join(scratch, "cp")))
-    topic = stream_landing(spark, messages, "post_messages")
-    stream_jobs.run_enrichment(spark, topic, Lexicon({"good": "ADJ"}, {"good": 2}), out)
+    lex = Lexicon({"good": "ADJ"}, {"good": 2})
+    run_available(jobs.enrichment_of_table(spark, messages, lex, f"{out}/table", f"{out}/checkpoint"))
     row = stream_jobs.read_typed(spark, f"{out}/table").select(F.col("event_time").cast("string"), "id").first()
     assert tuple(row) == ("2026-10-13 01:02:03", "1")

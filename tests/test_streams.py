@@ -9,12 +9,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.operators import enrich
 from postlens.operators.params import Lexicon, TopicAliases, TrackTerms
 from postlens.plans import stream_jobs
 from postlens.plans import stored_analyses as sa
-from postlens.sources.streams import stream_landing
+from postlens.sources.batches import read_batches
+from postlens.sources.streams import read_latest, stream_feed_lines, stream_landing
 from postlens.sources.tables import read_table
 from postlens.streaming import jobs
 from postlens.streaming.runtime import run_available
@@ -44,8 +46,9 @@ def test_enrichment_restart_equals_batch(spark, sf001, scratch):
     stream_jobs.run_enrichment(spark, stream_landing(spark, landing, "post_messages", 1), lex, out)
     table = stream_jobs.read_typed(spark, f"{out}/table")
     assert spark_rows(table) == spark_rows(enrich.enrich_typed(msgs, lex))
-    parts = [d for d in os.listdir(f"{out}/table") if not d.startswith("_")]
-    assert parts and all(d.startswith("event_date=") for d in parts)
+    for unit in os.listdir(f"{out}/table/rows"):
+        parts = [d for d in os.listdir(f"{out}/table/rows/{unit}") if not d.startswith(("_", "."))]
+        assert parts and all(d.startswith("event_date=") for d in parts)
 
 
 def test_enrichment_keeps_late_and_repeated_rows(spark, scratch):
@@ -80,8 +83,8 @@ def test_dead_letters_restart_equals_batch(spark, sf001, scratch):
                 stream_landing(spark, landing, "post_messages"), f"{out}/q", f"{out}/cp"
             )
         )
-    got = spark.read.parquet(f"{out}/q")
-    assert spark_rows(got.select("message_id", "payload", "error_kind")) == spark_rows(enrich.dead_letters(msgs))
+    want = enrich.dead_letters(msgs)
+    assert spark_rows(read_batches(spark, f"{out}/q", want.schema)) == spark_rows(want)
 
 
 def test_running_counts_survive_restart(spark, sf001, scratch):
@@ -94,10 +97,7 @@ def test_running_counts_survive_restart(spark, sf001, scratch):
         run_available(jobs.topic_counts(src, aliases, f"{out}/counts", f"{out}/cp_counts"))
         src = stream_landing(spark, landing, "enriched_posts")
         run_available(jobs.top_words(src, "NOUN", 12, f"{out}/top", f"{out}/cp_top"))
-    from postlens.sources.streams import read_latest
-    from pyspark.sql import types as T
-
-    counts = read_latest(spark, f"{out}/counts", T.StructType.fromDDL("topic string, n_rows bigint"))
+    counts = jobs.read_topic_counts(spark, f"{out}/counts")
     want = sa.labelled_rows(enriched, aliases).groupBy("topic").count()
     assert spark_rows(counts) == spark_rows(want)
     top = read_latest(spark, f"{out}/top", T.StructType.fromDDL("rank int, content string, count bigint"))
@@ -118,18 +118,13 @@ def test_collector_publishes_admitted_lines_and_counts(spark, sf001, scratch):
     from postlens.operators import admission
 
     want = admission.as_messages(admission.admitted(feed, terms))
-    assert spark_rows(spark.read.parquet(f"{out}/m").select(want.columns)) == spark_rows(want)
-    from postlens.sources.streams import read_latest
-    from pyspark.sql import types as T
-
-    totals = read_latest(spark, f"{out}/t", T.StructType.fromDDL("n_seen bigint, n_admitted bigint, n_invalid bigint")).collect()[0]
+    assert spark_rows(read_batches(spark, f"{out}/m", want.schema)) == spark_rows(want)
+    totals = jobs.read_ingest_totals(spark, f"{out}/t").collect()[0]
     assert totals.n_seen == feed.count()
     assert totals.n_admitted == want.count()
 
 
 def test_collector_reads_landed_text_lines(spark, scratch):
-    from postlens.sources.streams import stream_feed_lines
-
     terms = TrackTerms(("Varga",))
     # Invented feed lines: an admitted post, a delete notice, junk and a truncated line.
     lines = [
@@ -143,7 +138,8 @@ def test_collector_reads_landed_text_lines(spark, scratch):
     with open(os.path.join(landing, "part-0.jsonl"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     q = run_available(jobs.collector(stream_feed_lines(spark, landing), terms, f"{out}/m", f"{out}/cp"))
-    got = spark.read.parquet(f"{out}/m").collect()
+    schema = T.StructType.fromDDL("id_str string, data string, received_at timestamp")
+    got = read_batches(spark, f"{out}/m", schema).collect()
     assert [(r.id_str, r.data) for r in got] == [("1", lines[0])]
     assert got[0].received_at is not None
     metrics = [p["observedMetrics"]["ingest"] for p in q.recentProgress if p.get("observedMetrics")]
@@ -151,10 +147,6 @@ def test_collector_reads_landed_text_lines(spark, scratch):
 
 
 def test_read_latest_takes_one_attempt_of_the_newest_batch(spark, scratch):
-    from pyspark.sql import types as T
-
-    from postlens.sources.streams import read_latest
-
     path = os.path.join(scratch, "result")
     spark.createDataFrame([("old", 1)], "k string, n long").write.parquet(f"{path}/batch=0/attempt=a")
     # A replayed batch: the same rows written twice as two attempts.
