@@ -87,6 +87,11 @@ def _commits(spark: SparkSession, path: str) -> list:
     return spark.read.schema(COMMIT).json(f"{path}/commits").collect() if fs.exists(target) else []
 
 
+def unit_of(spark: SparkSession, path: str, key: str) -> str:
+    """The unit that the batch ``key`` was written as."""
+    return spark.read.schema(COMMIT).json(f"{path}/commits/{key}").first().unit
+
+
 def replaced_units(spark: SparkSession, path: str) -> list[str]:
     """Units whose rows lie in merged files by now."""
     return sorted({unit for c in _commits(spark, path) for unit in c.replaces or ()})
@@ -138,6 +143,11 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
+def run_without_output(batch: DataFrame) -> None:
+    """Run a repeated micro-batch whose rows are stored already: the stream's state needs it."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def append_batches(
     df: DataFrame,
     path: str,
@@ -154,8 +164,9 @@ def append_batches(
     def write(batch: DataFrame, number: int) -> None:
         key = f"{stream_id(batch.sparkSession, checkpoint)}-{number}"
         if is_committed(batch.sparkSession, path, key):
-            return
-        append_batch(job(batch, key), path, key, partition_by)
+            run_without_output(batch)
+        else:
+            append_batch(job(batch, key), path, key, partition_by)
 
     return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
