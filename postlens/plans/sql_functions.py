@@ -99,8 +99,9 @@ def register_functions(spark: SparkSession, aliases: TopicAliases) -> None:
 
     The alias table is written into the function bodies, so it must be within
     the compiled limit.  They are layered: a SQL function binds each argument once, so the JSON
-    texts are parsed once per row and the topic is computed once per row,
-    whatever the number of tokens.
+    texts are parsed once per row.  The topic is put beside the tokens in an array of
+    one before they are expanded, as an expression inside ``transform`` would run
+    again for every token.
     """
     if not aliases.compiled:
         raise ParameterTableTooLarge("topic aliases exceed the compiled limit for SQL functions")
@@ -113,8 +114,9 @@ RETURN walkable_token_variants(try_variant_get({parse_sql('syntax')}, '$', '{_TO
 RETURN {topic_sql(aliases, 'toks')}""",
         f"""token_rows_of(toks {_TOKENS_TYPE}, topic STRING)
 RETURNS ARRAY<STRUCT<topic: STRING, type: STRING, content: STRING>>
-RETURN transform(filter(toks, x -> NOT x.content IN ({stop})),
-                 x -> named_struct('topic', topic, 'type', x.partOfSpeech, 'content', lower(x.content)))""",
+RETURN transform(array(named_struct('topic', topic, 'toks', toks)),
+                 row -> transform(filter(row.toks, x -> NOT x.content IN ({stop})),
+                   x -> named_struct('topic', row.topic, 'type', x.partOfSpeech, 'content', lower(x.content))))[0]""",
         f"""usable_tokens(tweet_object STRING, toks {_TOKENS_TYPE}) RETURNS {_TOKENS_TYPE}
 RETURN CASE WHEN NOT contains(tweet_object, {marker}) AND {parse_sql('tweet_object')} IS NOT NULL
             THEN toks END""",

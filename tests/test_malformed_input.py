@@ -82,3 +82,14 @@ def test_collected_posts_keep_their_time_when_enriched(spark, scratch):
     run_available(jobs.enrichment_of_table(spark, messages, lex, f"{out}/table", f"{out}/checkpoint"))
     row = stream_jobs.read_typed(spark, f"{out}/table").select(F.col("event_time").cast("string"), "id").first()
     assert tuple(row) == ("2026-10-13 01:02:03", "1")
+
+
+def test_repeated_keys_are_read_where_the_session_allows_them(spark):
+    row = spark.createDataFrame([('{"text":"old","id":{"a":1,"a":2},"text":"new"}',)], "value string")
+    read = lambda: row.select(jsonfn.string_at(jsonfn.parse(F.col("value")), "$.text")).first()[0]
+    assert read() is None
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    try:
+        assert read() == "new"
+    finally:
+        spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
