@@ -7,9 +7,10 @@ the per-task hook, capturing failures as error rows.
 output stored in the enriched table, and re-scores messages with what it
 learned:
 
-* polarity - a linear regression (Spark ML, L-BFGS, distributed) on hashed
-  lower-cased words, with words inside a negator's reach marked ``NOT_``
-  (negation tagging), plus the lexicon's polarity and magnitude;
+* polarity - a linear regression (Spark ML) on a text's opinion words, those that
+  the lexicon gives a weight, with words inside a negator's reach marked ``NOT_``.
+  They are hashed and shared out, so that a text's parts add up to one: the
+  regression learns what the service makes of each word, and a text gets the mean;
 * magnitude - a linear regression on the lexicon's scores, the token count
   and the count of weighted tokens;
 * tags - a unigram tagger: each word gets the tag the service gave it most
@@ -21,7 +22,7 @@ same features from each distinct message's text.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from postlens.sources.tables import read_table
 # and lets the regressions use the normal-equation solver, which needs one
 # distributed pass (a summed Gram matrix) instead of one job per iteration.
 NUM_FEATURES = 1 << 11
-POLARITY_REG = 0.1
+POLARITY_REG = 0.0001
 MAGNITUDE_REG = 0.01
 
 
@@ -48,8 +49,8 @@ def custom_annotator(spark: SparkSession, folder: str) -> DataFrame:
     return custom.annotate_partitions(msgs, lambda: custom.LexiconAnnotator(lex))
 
 
-def negation_tagged(lw: Column, lex: Lexicon) -> Column:
-    """Lower-cased words, prefixed ``NOT_`` within reach of a preceding negator."""
+def opinion_words(lw: Column, lex: Lexicon) -> Column:
+    """The lower-cased words that have a weight, prefixed ``NOT_`` within reach of a preceding negator."""
     window = max(lex.negation_window, 1)
     zipped = F.arrays_zip(lw.alias("w"), *[_shifted(lw, k).alias(f"p{k}") for k in range(1, window + 1)])
 
@@ -60,7 +61,7 @@ def negation_tagged(lw: Column, lex: Lexicon) -> Column:
             hit = h if hit is None else hit | h
         return F.when(hit, F.concat(F.lit("NOT_"), z["w"])).otherwise(z["w"])
 
-    return F.transform(zipped, tag)
+    return F.transform(F.filter(zipped, lambda z: lex.weight_of(z["w"]) != 0), tag)
 
 
 def with_features(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFrame:
@@ -71,34 +72,45 @@ def with_features(df: DataFrame, lex: Lexicon, text_col: str = "text") -> DataFr
     lw = F.col("_lw")
     scored = scored.select(
         "*",
-        negation_tagged(lw, lex).alias("_words"),
+        opinion_words(lw, lex).alias("_words"),
         F.size(lw).cast("double").alias("_n"),
         F.size(F.filter(lw, lambda w: lex.weight_of(w) != 0)).cast("double").alias("_nw"),
     )
     bow = HashingTF(inputCol="_words", outputCol="_bow", numFeatures=NUM_FEATURES).transform(scored)
-    pol = VectorAssembler(inputCols=["_bow", "lex_polarity", "lex_magnitude"], outputCol="pol_features")
+    bow = Normalizer(inputCol="_bow", outputCol="pol_features", p=1.0).transform(bow)
     mag = VectorAssembler(inputCols=["lex_polarity", "lex_magnitude", "_n", "_nw"], outputCol="mag_features")
-    return mag.transform(pol.transform(bow)).drop("_lw", "_words", "_bow", "_n", "_nw")
+    return mag.transform(bow).drop("_lw", "_words", "_bow", "_n", "_nw")
+
+
+def learning_rows(enriched: DataFrame) -> DataFrame:
+    """``text, polarity, magnitude, tokens`` of the usable stored rows, for both models."""
+    rows = stored.usable_rows(enriched, ["post", "polarity", "magnitude", "tokens"])
+    return rows.select(jsonfn.string_at(F.col("post"), "$.text").alias("text"), "polarity", "magnitude", "tokens")
 
 
 def training_rows(enriched: DataFrame) -> DataFrame:
     """Usable stored rows with a post text and both scores: ``text, polarity, magnitude``."""
-    rows = stored.usable_rows(enriched).select(
-        jsonfn.string_at(F.col("post"), "$.text").alias("text"), "polarity", "magnitude"
-    )
-    return rows.filter(
-        F.col("text").isNotNull() & F.col("polarity").isNotNull() & F.col("magnitude").isNotNull()
-    )
+    return scored_texts(learning_rows(enriched))
+
+
+def scored_texts(rows: DataFrame) -> DataFrame:
+    """The learning rows that the regressions can use."""
+    return rows.select("text", "polarity", "magnitude").dropna()
 
 
 def train_sentiment(enriched: DataFrame, lex: Lexicon, iters: int = 100):
-    """Fit the polarity and magnitude regressions on usable stored rows.
+    """Fit the polarity and magnitude regressions on usable stored rows."""
+    return fit_sentiment(learning_rows(enriched), lex, iters)
+
+
+def fit_sentiment(rows: DataFrame, lex: Lexicon, iters: int = 100):
+    """Fit the polarity and magnitude regressions on learning rows.
 
     The feature rows are persisted for the fits (each makes several passes)
     and released afterwards, so the JSON is parsed and annotated once.
     """
     data = with_features(
-        training_rows(enriched).withColumnRenamed("polarity", "y_pol").withColumnRenamed("magnitude", "y_mag"),
+        scored_texts(rows).withColumnRenamed("polarity", "y_pol").withColumnRenamed("magnitude", "y_mag"),
         lex,
     ).select("pol_features", "mag_features", "y_pol", "y_mag").persist()
     pol = LinearRegression(
@@ -113,41 +125,25 @@ def train_sentiment(enriched: DataFrame, lex: Lexicon, iters: int = 100):
     return pol, mag
 
 
-def known_scores(enriched: DataFrame) -> DataFrame:
-    """``known_text, known_polarity, known_magnitude``: mean stored scores of each text."""
-    rows = stored.usable_rows(enriched).select(
-        jsonfn.string_at(F.col("post"), "$.text").alias("known_text"), "polarity", "magnitude"
-    )
-    return rows.filter(F.col("known_text").isNotNull() & F.col("polarity").isNotNull()).groupBy("known_text").agg(
-        F.avg("polarity").alias("known_polarity"), F.avg("magnitude").alias("known_magnitude")
-    )
-
-
 def train_tagger(enriched: DataFrame) -> DataFrame:
     """``word, tag``: each lower-cased word's most frequent stored tag (ties by tag)."""
-    toks = stored.token_rows(stored.usable_rows(enriched), with_topic_col=False).filter(
-        F.col("type").isNotNull()
-    )
+    return fit_tagger(learning_rows(enriched))
+
+
+def fit_tagger(rows: DataFrame) -> DataFrame:
+    """The tagger of ``train_tagger``, from learning rows."""
+    toks = stored.token_rows(rows, with_topic_col=False).filter(F.col("type").isNotNull())
     counts = toks.groupBy("content", "type").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy(F.col("content").alias("word")).agg(
         F.min_by("type", F.struct(-F.col("n"), F.col("type"))).alias("tag")
     )
 
 
-def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame, known: DataFrame) -> DataFrame:
-    """Model polarity, magnitude and tokens per distinct message with text.
-
-    Texts that the service has scored keep its mean scores (``known``); the
-    regressions score all others.
-    """
+def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame) -> DataFrame:
+    """Model polarity, magnitude and tokens per distinct message with text."""
     docs = annotate.messages_with_text(messages)
     feats = with_features(docs, lex)
     scored = mag.transform(pol.transform(feats)).select("message_id", "text", "polarity", "magnitude")
-    scored = (
-        scored.join(known, scored["text"] == known["known_text"], "left")
-        .withColumn("polarity", F.coalesce("known_polarity", "polarity"))
-        .withColumn("magnitude", F.coalesce("known_magnitude", "magnitude"))
-    )
     sentiment = scored.select(
         "message_id",
         F.least(F.greatest(F.col("polarity"), F.lit(-1.0)), F.lit(1.0)).alias("polarity"),
@@ -180,9 +176,7 @@ def score(messages: DataFrame, lex: Lexicon, pol, mag, tagger: DataFrame, known:
 
 def model_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Score every distinct message with models trained on the stored table."""
-    enriched = read_table(spark, folder, "enriched_posts")
     lex = Lexicon.from_table(read_table(spark, folder, "lexicon"))
-    pol, mag = train_sentiment(enriched, lex)
-    tagger = train_tagger(enriched)
-    known = known_scores(enriched)
-    return score(read_table(spark, folder, "post_messages"), lex, pol, mag, tagger, known)
+    rows = learning_rows(read_table(spark, folder, "enriched_posts")).persist()  # parsed once for both models
+    pol, mag = fit_sentiment(rows, lex)
+    return score(read_table(spark, folder, "post_messages"), lex, pol, mag, fit_tagger(rows))

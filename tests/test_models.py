@@ -65,6 +65,19 @@ def test_trained_model_on_held_out_rows(spark, sf01):
         assert model < limit * constant, (label, model, constant)
 
 
+def test_model_follows_the_service_on_texts_it_has_not_seen(spark, sf01):
+    """Mean absolute error of polarity against that of the best constant, by distinct texts."""
+    lex = Lexicon.from_table(read_table(spark, sf01, "lexicon"))
+    rows = model_jobs.learning_rows(read_table(spark, sf01, "enriched_posts"))
+    held_out = F.crc32("text") % 5 == 0
+    pol, _ = model_jobs.fit_sentiment(rows.where(~held_out), lex)
+    test = rows.where(held_out & F.col("polarity").isNotNull()).groupBy("text").agg(F.avg("polarity").alias("wanted"))
+    found = pol.transform(model_jobs.with_features(test, lex)).select("wanted", "polarity").collect()
+    middle = sorted(r.wanted for r in found)[len(found) // 2]
+    constant = sum(abs(r.wanted - middle) for r in found)
+    assert sum(abs(r.wanted - max(-1, min(1, r.polarity))) for r in found) < 0.45 * constant
+
+
 def test_trained_tagger_accuracy_on_held_out_rows(spark, sf01):
     enriched = read_table(spark, sf01, "enriched_posts")
     train, test = enriched.randomSplit([0.8, 0.2], seed=5)
