@@ -15,24 +15,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postlens.llm.arrays import Texts, group_hashes, lists, mix, slices
+from postlens.llm.arrays import Texts, expand, group_hashes, lists, mix, slices
 
 HASHES = 3
 #: Cells of the table that is written out as the fingerprint, and of the first comparison.
 CELLS = 12
 GROWTH = 4
 
+#: Words of more bytes are read letter by letter, as in scripts without spaces.
+LONG_WORD = 48
+
 Digests = tuple[np.ndarray, np.ndarray]
 
 
+def _items(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of each word, with long words split into their letters."""
+    starts, ends, rows = texts.words()
+    long = ends - starts > LONG_WORD
+    if not long.any():
+        return starts, ends, rows
+    bytes_of = expand(starts[long], (ends - starts)[long])
+    letters = bytes_of[(texts.data[bytes_of] & 0xC0) != 0x80]
+    # a letter ends where the next one begins, or with its word
+    word_end = np.repeat(ends[long], np.bincount(np.searchsorted(starts[long], letters, side="right") - 1))
+    letter_ends = np.minimum(np.append(letters[1:], len(texts.data)), word_end)
+    starts, stops = np.concatenate([starts[~long], letters]), np.concatenate([ends[~long], letter_ends])
+    order = np.argsort(starts, kind="stable")
+    starts, stops = starts[order], stops[order]
+    return starts, stops, texts.rows_at(starts)
+
+
 def paragraph_digests(texts: Texts, mean_words: int) -> Digests:
     """A digest for each paragraph, and its row, ordered by row.
 
     Paragraphs end with their line. Longer ones are also cut after words whose
     hash is divisible by ``mean_words``, so an edit changes only the part around
-    it. When a text holds a paragraph again, the second one has a digest of its own.
+    it. Words of more than ``LONG_WORD`` bytes are cut likewise between their letters.
+    When a text holds a paragraph again, the second one has a digest of its own.
     """
-    starts, ends, rows = texts.words()
+    starts, ends, rows = _items(texts)
     words = texts.hashes(starts, ends)
     if not len(words):
         return words, rows
@@ -129,12 +150,33 @@ def differences(a: Digests, b: Digests, n: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _written(digests: Digests, n: int) -> pa.Array:
-    """Each row's smallest table in hexadecimal digits: counts, then sums of digests."""
+    """Each row's smallest table in hexadecimal digits: counts, sums of digests, sums of checks."""
     tables = Tables(n, CELLS)
     tables.add(digests[0], digests[1], np.ones(len(digests[0]), dtype=np.int64))
-    counts = tables.counts.astype(">u4").reshape(n, CELLS)
-    keys = tables.keys.astype(">u8").reshape(n, CELLS)
-    return pa.array([a.tobytes().hex() + b.tobytes().hex() for a, b in zip(counts, keys, strict=True)], pa.string())
+    columns = [
+        x.astype(kind).reshape(n, CELLS)
+        for x, kind in ((tables.counts, ">u4"), (tables.keys, ">u8"), (tables.checks, ">u8"))
+    ]
+    return pa.array(["".join(x.tobytes().hex() for x in row) for row in zip(*columns, strict=True)], pa.string())
+
+
+def written_difference(a: str, b: str) -> tuple[set[int], set[int]] | None:
+    """The digests that only the text of fingerprint ``a``, and only that of ``b``, holds.
+
+    None if more differ than the written tables can tell, which is about half as
+    many as they have cells.
+    """
+    table = Tables(1, CELLS)
+    for text, sign in ((a, 1), (b, -1)):
+        data = bytes.fromhex(text)
+        table.counts += sign * np.frombuffer(data, ">u4", CELLS).astype(np.int64)
+        factor = np.array(sign).astype(np.uint64)
+        table.keys += np.frombuffer(data, ">u8", CELLS, 4 * CELLS).astype(np.uint64) * factor
+        table.checks += np.frombuffer(data, ">u8", CELLS, 12 * CELLS).astype(np.uint64) * factor
+    digests, _, signs = table.peel()
+    if table.left().any():
+        return None
+    return set(digests[signs > 0].tolist()), set(digests[signs < 0].tolist())
 
 
 def compare_versions(

@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm.arrays import slices
@@ -57,7 +58,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, Any]]:
 
 def build_tokenizer(model: bytes) -> Any:
     """A tokenizers pipeline with the model's normaliser, pieces, scores and byte fallback."""
-    from tokenizers import AddedToken, Tokenizer, decoders, models, normalizers
+    from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
     parts = list(_fields(model))
     pieces = [dict(_fields(v)) for k, v in parts if k == PIECES]
@@ -92,7 +93,7 @@ def build_tokenizer(model: bytes) -> Any:
     if rules.get(2):
         steps.append(normalizers.Precompiled(rules[2]))
     if rules.get(4, 1):
-        steps += [normalizers.Replace("  ", " "), normalizers.Strip()]
+        steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
     if rules.get(3, 1):
         steps.append(normalizers.Prepend(SPACE_MARK))
     steps.append(normalizers.Replace(" ", SPACE_MARK))
@@ -113,8 +114,8 @@ def build_tokenizer(model: bytes) -> Any:
 
 
 @lru_cache(maxsize=1)
-def _backend(model: bytes, threads: int) -> tuple[Any, Encoder]:
-    """The rebuilt tokenizer, and an encoder that checks it against SentencePiece."""
+def _backend(model: bytes, threads: int) -> tuple[Any, Encoder, list[str]]:
+    """The rebuilt tokenizer, an encoder that checks it against SentencePiece, and where they differed."""
     os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
     os.environ["RAYON_NUM_THREADS"] = str(threads)
     import sentencepiece
@@ -123,32 +124,39 @@ def _backend(model: bytes, threads: int) -> tuple[Any, Encoder]:
     original = sentencepiece.SentencePieceProcessor(model_proto=model)
     vocabulary = tokenizer.get_vocab()
 
+    different: list[str] = []
+
     def encode(texts: list[str]) -> list[np.ndarray]:
         got = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         expected = original.encode(texts, num_threads=threads)
-        return [
-            np.array(a if a == b else b, dtype=np.uint32)
-            for a, b in zip(got, expected, strict=True)
-        ]
+        different.extend(t for t, a, b in zip(texts, got, expected, strict=True) if a != b)
+        return [np.array(ids, dtype=np.uint32) for ids in expected]
 
     settings = [dict(_fields(v)) for k, v in _fields(model) if k == NORMALIZER]
     plain = all(not r.get(2) and r.get(3, 1) and not r.get(4, 1) for r in settings)
     if not plain or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in vocabulary):
-        return tokenizer, Encoder(encode, None)
+        return tokenizer, Encoder(encode, None), different
     opens = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     opens[[i for piece, i in vocabulary.items() if piece.startswith(SPACE_MARK)]] = True
-    return tokenizer, Encoder(encode, opens, same_at_start=True)
+    return tokenizer, Encoder(encode, opens, same_at_start=True), different
 
 
 def encode_documents(
-    docs: DataFrame, model: str, *, key: str = "doc_id", text: str = "text", threads: int | None = None
+    docs: DataFrame,
+    model: str,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    threads: int | None = None,
+    differences: Accumulator[int] | None = None,
 ) -> DataFrame:
     """The SentencePiece ids of each text, and whether they decode to the text again.
 
     ``model`` is the path of a model file. The rebuilt tokenizer encodes every
     distinct word once, on ``threads`` threads (by default the cores that Spark
     gives a task), and SentencePiece encodes it too; should they ever differ,
-    SentencePiece's ids are used. Returns the key, ``n_tokens``, ``ids`` and
+    SentencePiece's ids are used, and ``differences`` is increased by the number
+    of such words, added up over the tasks. Returns the key, ``n_tokens``, ``ids`` and
     ``round_trip``.
 
     Null and empty texts have no ids and decode to the empty text. A text that
@@ -161,11 +169,14 @@ def encode_documents(
     threads = threads or int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, encoder = _backend(content, threads)
+        tokenizer, encoder, different = _backend(content, threads)
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = part.column("text").fill_null("")
                 ids, counts = encoder(texts)
+                if differences is not None and different:
+                    differences.add(len(different))
+                different.clear()
                 offsets = np.concatenate([[0], np.cumsum(counts)])
                 found = [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:], strict=False)]
                 decoded = tokenizer.decode_batch(found, skip_special_tokens=False)
@@ -200,7 +211,7 @@ def decode_documents(
         content = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _backend(content, 1)
+        tokenizer, *_ = _backend(content, 1)
         for batch in batches:
             found = [x or [] for x in batch.column("ids").to_pylist()]
             texts = tokenizer.decode_batch(found, skip_special_tokens=False)

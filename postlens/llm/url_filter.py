@@ -49,39 +49,42 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, *, levels: int = 5, min_share: float = 0.01, min_pages: int = 5) -> DataFrame:
+def path_templates(pages: DataFrame, *, min_share: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Add ``template``: the path with a wildcard for each segment that varies.
 
     ``pages`` has columns ``host`` and ``path``. Going down from the host, a
     segment keeps its name if it holds at least ``min_share`` of the pages below
-    its parent template and ``min_pages`` of them. Segments after the first
-    ``levels`` count as one.
+    its parent template and ``min_pages`` of them. This goes on until no template
+    with ``min_pages`` pages has another segment; below smaller ones no segment
+    can keep its name.
     """
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = pages.withColumn("parts", parts).withColumn("template", F.lit(""))
-    for level in range(levels):
-        last = level == levels - 1
-        step = F.get("parts", F.lit(level)) if not last else F.nullif(F.array_join(F.slice("parts", levels, 1 << 20), "/"), F.lit(""))
+    step, more = F.get("parts", F.lit(0)), F.size("parts") > 0
+    while True:
         rows = rows.withColumn("step", step)
         counts = rows.where("step is not null").groupBy("host", "template", "step").agg(F.count("*").alias("n"))
         totals = counts.groupBy("host", "template").agg(F.sum("n").alias("total"))
-        fixed = (
-            counts.where(F.col("n") >= min_pages)
-            .join(totals, ["host", "template"])
-            .where(F.col("n") >= min_share * F.col("total"))
-            .select("host", "template", "step", F.lit(True).alias("fixed"))
+        known = counts.join(totals, ["host", "template"]).select(
+            "host",
+            "template",
+            "step",
+            ((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("total"))).alias("fixed"),
+            (F.col("total") < min_pages).alias("few"),
         )
         name = F.when(F.col("fixed"), F.col("step")).otherwise(WILDCARD)
+        rest = F.repeat(F.lit(f"/{WILDCARD}"), F.size("parts"))
+        ending = F.when(F.col("step").isNull(), "").when(F.col("few"), rest).otherwise(F.concat(F.lit("/"), name))
+        left = F.when(F.col("few"), F.slice("parts", 1, 0)).otherwise(F.slice("parts", 2, 1 << 20))
         rows = saved(
-            rows.join(fixed, ["host", "template", "step"], "left")
-            .withColumn(
-                "template",
-                F.when(F.col("step").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name)),
-            )
-            .drop("step", "fixed"),
+            rows.join(known, ["host", "template", "step"], "left")
+            .withColumn("template", F.concat("template", ending))
+            .withColumn("parts", left)
+            .drop("step", "fixed", "few"),
             "templates",
         )
-    return rows.drop("parts")
+        if rows.where(more).isEmpty():
+            return rows.drop("parts")
 
 
 def template_purity(

@@ -32,3 +32,10 @@ def test_templates_of_bad_pages_are_blocked(spark):
     assert {tuple(r) for r in found} == {("/good/*", "allow", 60), ("/bad/*", "block", 60)}
     empty = spark.createDataFrame([], SCHEMA)
     assert url_filter.judge_urls(empty, url_filter.RULES).count() == 0
+
+
+def test_deep_paths_have_wildcards_too(spark):
+    rows = [(i, f"http://h.org/a/b/c/d/e/f/{i}/g", None, "") for i in range(60)]
+    rows += [(100 + i, f"http://h.org/a/b/only/{i}/x/y", None, "") for i in range(3)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, SCHEMA), []).groupBy("template").count().collect()
+    assert {tuple(r) for r in found} == {("/a/b/c/d/e/f/*/g", 60), ("/a/b/*/*/*/*", 3)}
