@@ -8,6 +8,7 @@ every piece then finds its place from its number among the pieces of its length.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,37 +60,48 @@ def cut_documents(
     return rows.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def _fillings(sizes: list[int], left: dict[int, int], room: int, most: int) -> list[list[int]]:
-    """Undominated ways to fill ``room``, the least waste first.
+def _add_sums(sums: list[int], sizes: list[int], left: dict[int, int], upto: int, capacity: int) -> None:
+    """Continue ``sums`` up to entry ``upto``: bit ``t`` of ``sums[i]`` tells whether pieces of ``sizes[:i]`` make ``t``."""
+    mask = (1 << capacity + 1) - 1
+    for size in sizes[len(sums) - 1 : upto]:
+        found, copies, step = sums[-1], min(left[size], capacity // size), 1
+        while copies:
+            step = min(step, copies)
+            found |= found << size * step & mask
+            copies -= step
+            step *= 2
+        sums.append(found)
 
-    The best-fit filling (always the largest length that fits) comes first as
-    the incumbent. A branch ends when even all lengths it may still take leave
-    more waste than the incumbent, and the search ends at a perfect fit or after
-    ``most`` steps. A filling is dominated if a longer piece fits in place of one
-    of its own.
+
+def _fillings(
+    sizes: list[int], left: dict[int, int], sums: list[int], capacity: int, most_waste: int
+) -> Iterator[tuple[tuple[tuple[int, int], ...], int]]:
+    """All undominated ways to fill a bin around the largest length, with their waste, the least first.
+
+    Among fillings of equal waste, those of longer pieces come first, so that
+    short ones stay for later bins. ``sums`` keeps the search away from branches
+    that can't end in the waste looked for. A filling is dominated if another
+    piece fits as well, or a longer one in place of one of its own.
     """
-    best, found, steps = room + 1, [], 0
-    usable = [s for s in sizes if s <= room and left[s]]
-    stack: list[tuple[int, int, list[int]]] = [(0, room, [])]
-    while stack and steps < most:
-        steps += 1
-        at, free, chosen = stack.pop()
-        while at < len(usable) and usable[at] > free:
-            at += 1
-        if at == len(usable):
-            if free < best and not any(
-                s <= c + free for c in set(chosen) for s in usable if s > c and chosen.count(s) < left[s]
-            ) or not found:
-                best = min(best, free)
-                found.append(chosen)
-                if not free:
-                    break
-            continue
-        size = usable[at]
-        stack.append((at + 1, free, chosen))
-        if chosen.count(size) < left[size]:
-            stack.append((at, free - size, [*chosen, size]))
-    return sorted(found, key=lambda f: room - sum(f))
+    for waste in range(min(most_waste, capacity - sizes[-1]) + 1):
+        stack: list[tuple[int, int, tuple[tuple[int, int], ...]]] = [(len(sizes) - 1, capacity - waste, ())]
+        while stack:
+            at, rest, chosen = stack.pop()
+            if not rest:
+                used = dict(chosen)
+                if not any(
+                    left[s] > used.get(s, 0)
+                    for c in ((0, *used) if waste else ())
+                    for s in sizes[bisect_right(sizes, c) : bisect_right(sizes, c + waste)]
+                ):
+                    yield chosen, waste
+                continue
+            size = sizes[at]
+            for n in range(0 if chosen or at < len(sizes) - 1 else 1, min(left[size], rest // size) + 1):
+                free = rest - n * size
+                below = min(at, bisect_right(sizes, free))
+                if sums[below] >> free & 1:
+                    stack.append((below - 1, free, (*chosen, (size, n)) if n else chosen))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
@@ -109,56 +121,57 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
     return [(tuple(held.items()), bins) for room in rooms.values() for held, bins in room]
 
 
-def complete_bins(
-    counts: dict[int, int], capacity: int, *, steps: int = 2000, retries: int = 200
-) -> list[Filling]:
+def complete_bins(counts: dict[int, int], capacity: int, *, retries: int = 2000) -> list[Filling]:
     """Fill bins of ``capacity`` with ``counts[length]`` pieces of each length.
 
     Bin completion: the best-fit solution is the first to beat. Take the largest
-    length left, enumerate the undominated fillings around it, and use the best
-    as often as the counts allow. If the waste so far rules out fewer bins than
-    the best solution known, go back to another filling of an earlier bin, at
-    most ``retries`` times. Every piece is
-    placed whatever the limits are; they only bound the search for fewer bins.
+    length left, go through the undominated fillings around it, and use each as
+    often as the counts allow. A filling whose waste rules out fewer bins than
+    the best solution known is left out, and where none remains, the search goes
+    back to the next filling of the bin before, at most ``retries`` times. Every
+    piece is placed whatever the limit is; it only bounds the search for fewer bins.
     """
     total = sum(size * n for size, n in counts.items())
-    least = -(-total // capacity)
     best = best_fit(counts, capacity)
     best_bins = sum(times for _, times in best)
-    order = sorted((s for s, n in counts.items() if n), reverse=True)
-    stack: list[tuple[dict[int, int], list[Filling], int, int]] = [
-        ({s: counts[s] for s in order}, [], 0, 0)
-    ]
-    while stack and best_bins > least and retries > 0:
-        left, plan, bins, waste = stack.pop()
-        while left:
-            if -(-(total + waste) // capacity) >= best_bins:
-                break
-            sizes = list(left)
-            first = sizes[0]
-            left[first] -= 1
-            options = _fillings(sizes, left, capacity - first, steps)
-            left[first] += 1
-            states = []
-            for option in options[:2]:
-                use = {s: [first, *option].count(s) for s in {first, *option}}
-                times = min(left[s] // n for s, n in use.items())
-                after = {s: n - use.get(s, 0) * times for s, n in left.items()}
-                states.append(
-                    (
-                        {s: n for s, n in after.items() if n},
-                        [*plan, (tuple(sorted(use.items(), reverse=True)), times)],
-                        bins + times,
-                        waste + times * (capacity - first - sum(option)),
-                    )
-                )
-            if len(states) > 1 and len(stack) < retries:
-                stack.append(states[1])
-            left, plan, bins, waste = states[0]
-        else:
-            if bins < best_bins:
-                best, best_bins = plan, bins
-        retries -= 1
+    left = {size: n for size, n in counts.items() if n}
+    plan: list[Filling] = []
+    stack: list[tuple[dict[int, int], list[int], list[int], Iterator, int, int]] = []
+
+    def open_bin(left: dict[int, int], sums: list[int], bins: int, waste: int) -> None:
+        sizes = sorted(left)
+        _add_sums(sums, sizes, left, min(bisect_right(sizes, capacity - sizes[-1]), len(sizes) - 1), capacity)
+        spare = (best_bins - 1) * capacity - total - waste
+        stack.append((left, sizes, sums, _fillings(sizes, left, sums, capacity, spare), bins, waste))
+
+    if left:
+        open_bin(left, [1], 0, 0)
+    while stack and best_bins > -(-total // capacity) and retries > 0:
+        left, sizes, sums, options, bins, waste = stack[-1]
+        del plan[len(stack) - 1 :]
+        filling, lost = next(options, (None, 0))
+        if filling is None:
+            stack.pop()
+            retries -= 1
+            continue
+        times = min(left[size] // n for size, n in filling)
+        if -(-(total + waste + lost * times) // capacity) >= best_bins:
+            times = 1  # as often as possible wastes too much
+        waste += lost * times
+        if -(-(total + waste) // capacity) >= best_bins:
+            continue
+        plan.append((filling, times))
+        after = dict(left)
+        for size, n in filling:
+            after[size] -= n * times
+        # sums stay right up to the first length of which a bin could now want more than is left
+        short = [size for size, _ in filling if after[size] < capacity // size]
+        known = bisect_left(sizes, min(short)) + 1 if short else len(sums)
+        after = {size: n for size, n in after.items() if n}
+        if after:
+            open_bin(after, sums[:known], bins + times, waste)
+        elif bins + times < best_bins:
+            best, best_bins = list(plan), bins + times
     return best
 
 

@@ -1,5 +1,6 @@
 """The document operators against plain Python on small invented texts."""
 
+import itertools
 import os
 import re
 import zlib
@@ -119,6 +120,23 @@ def test_bins_hold_all_pieces():
     assert sum(times for _, times in plan) == 13  # 12,357 ids: no fewer could hold them
 
 
+def test_fillings_are_all_undominated_ones():
+    left, capacity = {3: 2, 4: 1, 5: 2, 7: 1, 9: 1}, 20
+    sizes, sums = sorted(left), [1]
+    packing._add_sums(sums, sizes, left, len(sizes) - 1, capacity)
+    found = [(dict(f), waste) for f, waste in packing._fillings(sizes, left, sums, capacity, capacity)]
+    expected = []
+    for counts in itertools.product(*(range(left[s] + 1) for s in sizes)):
+        used = dict(zip(sizes, counts, strict=True))
+        waste = capacity - sum(s * n for s, n in used.items())
+        free = [s for s in sizes if used[s] < left[s]]
+        fits = any(s <= waste for s in free) or any(n and c < s <= c + waste for c, n in used.items() for s in free)
+        if used[9] and waste >= 0 and not fits:
+            expected.append(({s: n for s, n in used.items() if n}, waste))
+    assert [waste for _, waste in found] == sorted(waste for _, waste in expected)
+    assert ordered(sorted(f.items()) for f, _ in found) == ordered(sorted(f.items()) for f, _ in expected)
+
+
 def test_search_closes_the_gap_to_the_bound():
     sizes = [
         706, 703, 692, 674, 654, 651, 634, 632, 617, 589, 576, 566, 565, 565, 563, 563,
