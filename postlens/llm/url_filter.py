@@ -87,14 +87,40 @@ def path_templates(pages: DataFrame, *, min_share: float = 0.01, min_pages: int
             return rows.drop("parts")
 
 
+def _merge_similar(branches: Column, similar: float) -> Column:
+    """Groups of branches, ordered by share, whose shares of good pages don't differ."""
+
+    def group(templates: Column, n: Column, g: Column) -> Column:
+        return F.struct(templates.alias("templates"), n.alias("n"), g.alias("g"))
+
+    def add(groups: Column, branch: Column) -> Column:
+        last = F.get(groups, F.size(groups) - 1)
+        n, g = last["n"] + branch["n"], last["g"] + branch["g"]
+        share = F.try_divide(g, n)
+        variance = share * (1 - share) * F.try_divide(n, last["n"] * branch["n"])
+        gap = branch["share"] - F.try_divide(last["g"], last["n"])
+        alike = gap * gap <= similar * similar * variance + 1e-12  # null without labels
+        own = group(F.array(branch["template"]), branch["n"], branch["g"])
+        with_last = group(F.concat(last["templates"], F.array(branch["template"])), n, g)
+        return F.when(
+            alike,
+            F.concat(F.slice(groups, 1, F.size(groups) - 1), F.array(with_last)),
+        ).otherwise(F.concat(groups, F.array(own)))
+
+    none = F.array().cast("array<struct<templates:array<string>,n:bigint,g:double>>")
+    return F.aggregate(branches, none, add)
+
+
 def template_purity(
     pages: DataFrame, *, strength: float = 10.0, similar: float = 1.96
 ) -> DataFrame:
     """The share of good pages of each template, smoothed towards its surroundings.
 
-    ``pages`` has ``host``, ``template`` and ``good`` (null: not labelled). A
-    template whose share doesn't differ from that of all templates below the same
-    parent by ``similar`` standard errors is merged with them. Shares are smoothed
+    ``pages`` has ``host``, ``template`` and ``good`` (null: not labelled).
+    Templates below one parent are branches. In the order of their shares, each
+    is merged with those before it unless the two shares differ by more than
+    ``similar`` standard errors; merged branches have one share. A branch without
+    labels takes that of all branches of its parent. Shares are smoothed
     as if ``strength`` more pages were as good as the host's, and those of hosts
     likewise towards all pages.
     """
@@ -102,7 +128,6 @@ def template_purity(
     leaves = pages.groupBy("host", "template").agg(*count)
     parent = F.regexp_replace("template", "/[^/]*$", "")
     leaves = saved(leaves.withColumn("parent", parent), "purity")
-    branches = leaves.groupBy("host", "parent").agg(F.sum("n").alias("branch_n"), F.sum("g").alias("branch_g"))
     hosts = leaves.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("g").alias("host_g"))
     total = leaves.agg(F.sum("n"), F.sum("g")).first()
     overall = (total[1] or 0.0) / total[0] if total[0] else 1.0
@@ -110,19 +135,28 @@ def template_purity(
     def smoothed(g: Column, n: Column, towards: Column) -> Column:
         return (g + strength * towards) / (n + strength)
 
-    share = smoothed(F.col("branch_g"), F.col("branch_n"), F.col("host_purity"))
-    error = F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
-    alike = (F.col("n") == 0) | (F.abs(F.col("g") / F.col("n") - share) <= similar * error)
+    # named segments hold a least share of their parent's pages each, so a parent has few branches
+    branch = F.struct(F.try_divide("g", "n").alias("share"), "template", "n", "g")
+    families = leaves.groupBy("host", "parent").agg(
+        F.sort_array(F.collect_list(branch)).alias("branches"),
+        F.sum("n").alias("branch_n"),
+        F.sum("g").alias("branch_g"),
+    )
+    merged = families.withColumn("merged", _merge_similar(F.col("branches"), similar)).select(
+        "host", "branch_n", "branch_g", F.inline("merged")
+    )
+    known = F.col("n") > 0
     return (
-        leaves.join(branches, ["host", "parent"])
-        .join(hosts, "host")
+        merged.join(hosts, "host")
         .withColumn("host_purity", smoothed(F.col("host_g"), F.col("host_n"), F.lit(overall)))
         .select(
             "host",
-            "template",
-            F.when(alike, share)
-            .otherwise(smoothed(F.col("g"), F.col("n"), F.col("host_purity")))
-            .alias("purity"),
+            F.explode("templates").alias("template"),
+            smoothed(
+                F.when(known, F.col("g")).otherwise(F.col("branch_g")),
+                F.when(known, F.col("n")).otherwise(F.col("branch_n")),
+                F.col("host_purity"),
+            ).alias("purity"),
         )
     )
 

@@ -39,3 +39,20 @@ def test_deep_paths_have_wildcards_too(spark):
     rows += [(100 + i, f"http://h.org/a/b/only/{i}/x/y", None, "") for i in range(3)]
     found = url_filter.judge_urls(spark.createDataFrame(rows, SCHEMA), []).groupBy("template").count().collect()
     assert {tuple(r) for r in found} == {("/a/b/c/d/e/f/*/g", 60), ("/a/b/*/*/*/*", 3)}
+
+
+def test_branches_with_like_shares_are_merged(spark):
+    labels = {"a": (10, 0), "b": (12, 1), "c": (40, 38), "d": (30, 30), "e": (0, 0), "f": (50, 25)}  # labelled, good
+    rows = [("h", f"/x/{t}", i < good) for t, (n, good) in labels.items() for i in range(n)]
+    rows += [("h", "/x/e", None)] * 20
+    pages = spark.createDataFrame(rows, "host string, template string, good boolean")
+    found = {r.template[3:]: r.purity for r in url_filter.template_purity(pages, strength=10.0).collect()}
+    all_n, all_good = 142, 94
+    host = (all_good + 10 * all_good / all_n) / (all_n + 10)
+    expected = {
+        **dict.fromkeys("ab", (1 + 10 * host) / (22 + 10)),
+        **dict.fromkeys("cd", (68 + 10 * host) / (70 + 10)),
+        "e": (all_good + 10 * host) / (all_n + 10),
+        "f": (25 + 10 * host) / (50 + 10),
+    }
+    assert {t: round(p, 9) for t, p in found.items()} == {t: round(p, 9) for t, p in expected.items()}
