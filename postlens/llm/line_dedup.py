@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.arrays import Texts, slices
@@ -38,25 +39,6 @@ def line_pairs(texts: Texts) -> Pairs:
     return texts.hashes(starts[one], ends[two]), one - top, two + 1 - top, starts[one], ends[two], rows[one]
 
 
-def _merged(spans: Column) -> Column:
-    """Ordered spans with those that overlap or touch as one, so that a long passage is one span."""
-    kind = "array<struct<`from`:bigint,`to`:bigint>>"
-    none = F.lit(0).cast("long")
-
-    def add(known: Column, span: Column) -> Column:
-        longer = F.struct(known["done"].alias("done"), known["from"].alias("from"), span["to"].alias("to"))
-        done = F.concat(known["done"], F.array(F.struct(known["from"].alias("from"), known["to"].alias("to"))))
-        new = F.struct(done.alias("done"), span["from"].alias("from"), span["to"].alias("to"))
-        return F.when(span["from"] <= known["to"], longer).otherwise(new)
-
-    return F.aggregate(
-        spans,
-        F.struct(F.array().cast(kind).alias("done"), none.alias("from"), none.alias("to")),
-        add,
-        lambda x: F.concat(x["done"], F.array(F.struct(x["from"].alias("from"), x["to"].alias("to")))),
-    )
-
-
 def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep only the first of all equal runs of lines.
 
@@ -108,7 +90,7 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
         pairs.join(first, F.col("pair") == F.col("same"))
         .where(place != F.col("first"))
         .groupBy("key", "version")
-        .agg(_merged(F.sort_array(F.collect_set(F.struct("from", "to")))).alias("_spans"))
+        .agg(F.collect_set(F.struct("from", "to")).alias("_spans"))
         .withColumnsRenamed({"key": "_key", "version": "_version"})
     )
     joined = docs.join(
@@ -116,20 +98,30 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
         docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_version")),
         "left",
     )
-    stays = F.filter(
-        F.split(docs[text], "\n"),
-        lambda _, i: ~F.exists("_spans", lambda s: (s["from"] <= i) & (i < s["to"])),
-    )
-    value = F.when(F.col("_spans").isNull(), docs[text]).otherwise(F.array_join(stays, "\n"))
-    lost = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
-    changed = {text: value}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length(value).cast("long")
     own = [c for c in docs.columns if c != "n_lines_removed"]
-    return joined.select(
-        *(changed.get(c, docs[c]).alias(c) for c in own),
-        F.coalesce(lost, F.lit(0)).alias("n_lines_removed"),
-    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, lost = [], np.zeros(len(batch), dtype=np.int64)
+            for i, (value, spans) in enumerate(zip(batch.column(text), batch.column("_spans"), strict=True)):
+                whole = value.as_buffer().to_pybytes() if value.is_valid else None
+                if not spans.is_valid:
+                    kept.append(whole)
+                    continue
+                lines = whole.split(b"\n")
+                gone = np.zeros(len(lines) + 1, dtype=np.int64)
+                np.add.at(gone, spans.values.field("from").to_numpy(), 1)
+                np.add.at(gone, spans.values.field("to").to_numpy(), -1)
+                stay = np.cumsum(gone)[:-1] == 0
+                kept.append(b"\n".join(compress(lines, stay.tolist())))
+                lost[i] = len(lines) - stay.sum()
+            columns = {c: batch.column(c) for c in own}
+            columns[text] = pa.array(kept, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(lost)], names=[*own, "n_lines_removed"])
+
+    schema = docs.select(own).schema.add("n_lines_removed", "long")
+    result = joined.select(*(docs[c] for c in own), "_spans").mapInArrow(cut, schema)
+    return result.withColumn("n_chars", F.length(text).cast("long")) if "n_chars" in own else result
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
